@@ -1,112 +1,158 @@
 """Exact order statistics (the value at a given rank) per group, at scale.
 
 Exact percentiles usually need a global sort or all values of a group in one
-task. Here:
-
-1. values collapse to (group, value, multiplicity), with map-side combining,
-   so a value held by a third of all rows is a single row;
-2. an approximate sketch cuts each group's distinct values into buckets;
-3. per-bucket totals (groups x buckets rows) give each bucket's first rank;
-4. only the buckets holding a wanted rank are scanned with a running sum.
-
-No step holds a whole group; the windows see one bucket of distinct values.
+task. Here the work is split so that no task holds more than a bounded slice:
+
+1. count the values of each group (one small aggregate);
+2. a group of at most ``max_slice`` values is one slice; a larger group is cut
+   into slices by a mergeable quantile sketch, and the per-slice counts (one
+   row per group and slice) give each slice's first rank;
+3. only the slices holding a wanted rank are read again: values collapse to
+   (value, multiplicity) with map-side combining, so a value held by a third
+   of all rows is a single row, and a running sum over the slice finds the
+   value at the wanted rank.
+
+What reaches the driver is bounded by groups x slices, never by the data.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-DEFAULT_BUCKETS = 128
+DEFAULT_MAX_SLICE = 2_000_000
+MAX_SLICES = 4096
+_SEP = "\u0001"
 
 
-def order_statistics(
+def _group_key(group_cols: list[str]) -> Column:
+    if not group_cols:
+        return F.lit("")
+    return F.concat_ws(_SEP, *[F.col(c).cast("string") for c in group_cols])
+
+
+def _rank(num: int, den: int, n: int) -> int:
+    """ceil(num * n / den) with integer arithmetic."""
+    return (num * n + den - 1) // den
+
+
+def order_statistics_rows(
     values: DataFrame,
     group_cols: list[str],
     value_col: str,
     targets: list[tuple[str, int, int]],
-    buckets: int = DEFAULT_BUCKETS,
-) -> DataFrame:
-    """Values at 1-based ranks ceil(num * n / den) of each group's ascending order.
+    max_slice: int = DEFAULT_MAX_SLICE,
+) -> list[tuple]:
+    """Values at 1-based ranks ceil(num * n / den) of each group's ascending non-null values.
 
-    ``targets`` lists (tag, num, den). ``n`` is the number of non-null values of
-    the group. Returns rows (group..., tag, value, n); groups without values
-    give no rows. Ranks are computed with integer arithmetic.
+    ``targets`` lists (tag, num, den). Returns tuples (group values..., tag,
+    value, n) with the value as a double; groups without values give none.
     """
     v = F.col(value_col).cast("double")
-    grouped = values.where(F.col(value_col).isNotNull()).groupBy(*group_cols, v.alias("_v"))
-    counts = grouped.agg(F.count(F.lit(1)).alias("_c")).persist()
-
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = counts.groupBy(*group_cols).agg(
-        F.percentile_approx("_v", probs, max(10000, buckets * 20)).alias("_bounds"),
-        F.sum("_c").alias("_n"),
+    keyed = values.where(F.col(value_col).isNotNull()).select(
+        *group_cols, _group_key(group_cols).alias("_g"), v.alias("_v")
     )
-    bucketed = counts.join(F.broadcast(bounds), group_cols) if group_cols else None
-    if bucketed is None:
-        bounds_row = bounds.first()
-        if bounds_row is None:
-            counts.unpersist()
-            return _empty(values, group_cols)
-        edges = sorted(set(bounds_row["_bounds"]))
-        total = bounds_row["_n"]
-        bucketed = counts.withColumn("_bounds", F.lit(edges)).withColumn("_n", F.lit(total))
-    bucketed = bucketed.withColumn(
-        "_b", F.size(F.filter(F.col("_bounds"), lambda e: e < F.col("_v")))
-    ).drop("_bounds")
-
-    keys = [*group_cols, "_b"]
-    per_bucket = bucketed.groupBy(*keys).agg(F.sum("_c").alias("_nb"), F.first("_n").alias("_n"))
-    earlier = (
-        Window.partitionBy(*group_cols).orderBy("_b")
-        if group_cols
-        else Window.orderBy("_b")
-    ).rowsBetween(Window.unboundedPreceding, -1)
-    per_bucket = per_bucket.withColumn("_start", F.coalesce(F.sum("_nb").over(earlier), F.lit(0)))
-
-    spec = F.array(*[
-        F.struct(F.lit(tag).alias("tag"), F.lit(num).alias("num"), F.lit(den).alias("den"))
-        for tag, num, den in targets
+    group_rows = keyed.groupBy("_g", *group_cols).agg(F.count(F.lit(1)).alias("_n")).collect()
+    if not group_rows:
+        return []
+    sizes = {r["_g"]: r["_n"] for r in group_rows}
+    labels = {r["_g"]: tuple(r[c] for c in group_cols) for r in group_rows}
+    large = {g: n for g, n in sizes.items() if n > max_slice}
+
+    edges: dict[str, list[float]] = {}
+    if large:
+        slices = min(MAX_SLICES, max(2, math.ceil(4 * max(large.values()) / max_slice)))
+        probs = [i / slices for i in range(1, slices)]
+        accuracy = max(10000, 20 * slices)
+        sketches = (
+            keyed.where(F.col("_g").isin(list(large)))
+            .groupBy("_g").agg(F.percentile_approx("_v", probs, accuracy).alias("_e"))
+            .collect()
+        )
+        edges = {r["_g"]: sorted(set(r["_e"])) for r in sketches}
+
+    def slice_of() -> Column:
+        if not edges:
+            return F.lit(0)
+        table = F.create_map(*[x for g, e in edges.items() for x in (F.lit(g), F.lit(e))])
+        bounds = F.element_at(table, F.col("_g"))
+        return F.coalesce(F.size(F.filter(bounds, lambda e: e < F.col("_v"))), F.lit(0))
+
+    starts: dict[tuple[str, int], tuple[int, int]] = {}
+    if edges:
+        slice_counts = (
+            keyed.where(F.col("_g").isin(list(edges)))
+            .groupBy("_g", slice_of().alias("_b")).agg(F.count(F.lit(1)).alias("_nb"))
+            .collect()
+        )
+        by_group: dict[str, list[tuple[int, int]]] = {}
+        for r in slice_counts:
+            by_group.setdefault(r["_g"], []).append((r["_b"], r["_nb"]))
+        for g, parts in by_group.items():
+            start = 0
+            for b, nb in sorted(parts):
+                starts[(g, b)] = (start, nb)
+                start += nb
+
+    wanted: dict[tuple[str, int], list[tuple[str, int]]] = {}
+    for g, n in sizes.items():
+        for tag, num, den in targets:
+            pos = _rank(num, den, n)
+            if g in edges:
+                hit = next((b, pos - s) for (gg, b), (s, nb) in starts.items() if gg == g and s < pos <= s + nb)
+            else:
+                hit = (0, pos)
+            wanted.setdefault((g, hit[0]), []).append((tag, hit[1]))
+
+    slice_key = F.concat_ws(_SEP, F.col("_g"), F.col("_b").cast("string"))
+    target_type = T.ArrayType(T.StructType([
+        T.StructField("tag", T.StringType()), T.StructField("resid", T.LongType()),
+    ]))
+    target_map = F.create_map(*[
+        x for (g, b), ts in wanted.items()
+        for x in (F.lit(f"{g}{_SEP}{b}"),
+                  F.array(*[F.struct(F.lit(t).alias("tag"), F.lit(r).cast("long").alias("resid")) for t, r in ts])
+                  .cast(target_type))
     ])
-    wanted = per_bucket.select(*keys, "_nb", "_n", "_start", F.explode(spec).alias("_t")).select(
-        *keys,
-        "_n",
-        F.col("_t.tag").alias("tag"),
-        (F.col("_t.num") * F.col("_n") + F.col("_t.den") - 1).cast("long").alias("_num"),
-        F.col("_t.den").cast("long").alias("_den"),
-        "_start",
-        "_nb",
-    )
-    wanted = wanted.withColumn("_pos", F.expr("_num div _den")).where(
-        (F.col("_pos") > F.col("_start")) & (F.col("_pos") <= F.col("_start") + F.col("_nb"))
-    ).select(*keys, "tag", "_n", (F.col("_pos") - F.col("_start")).alias("_resid"))
-
-    hit_buckets = wanted.select(*keys).distinct()
-    running = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    candidates = (
-        bucketed.drop("_n").join(F.broadcast(hit_buckets), keys)
+    running = Window.partitionBy("_g", "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    picked = (
+        keyed.withColumn("_b", slice_of())
+        .withColumn("_k", slice_key)
+        .where(F.col("_k").isin([f"{g}{_SEP}{b}" for g, b in wanted]))
+        .groupBy("_g", "_b", "_k", "_v").agg(F.count(F.lit(1)).alias("_c"))
         .withColumn("_cum", F.sum("_c").over(running))
+        .select(
+            "_g", "_v",
+            F.explode(F.filter(
+                F.element_at(target_map, F.col("_k")),
+                lambda t: (F.col("_cum") - F.col("_c") < t["resid"]) & (t["resid"] <= F.col("_cum")),
+            )).alias("_t"),
+        )
+        .select("_g", F.col("_t.tag").alias("tag"), "_v")
+        .collect()
     )
-    result = (
-        candidates.join(F.broadcast(wanted), keys)
-        .where((F.col("_cum") - F.col("_c") < F.col("_resid")) & (F.col("_resid") <= F.col("_cum")))
-        .select(*group_cols, "tag", F.col("_v").alias("value"), F.col("_n").alias("n"))
-    )
-    return result
-
+    return [(*labels[r["_g"]], r["tag"], r["_v"], sizes[r["_g"]]) for r in picked]
 
-def _empty(values: DataFrame, group_cols: list[str]) -> DataFrame:
-    spark = values.sparkSession
-    fields = [values.schema[c] for c in group_cols]
-    from pyspark.sql import types as T
 
+def order_statistics(
+    values: DataFrame,
+    group_cols: list[str],
+    value_col: str,
+    targets: list[tuple[str, int, int]],
+    max_slice: int = DEFAULT_MAX_SLICE,
+) -> DataFrame:
+    """As ``order_statistics_rows``, as a DataFrame (group..., tag, value, n)."""
+    rows = order_statistics_rows(values, group_cols, value_col, targets, max_slice)
     schema = T.StructType([
-        *fields,
+        *[values.schema[c] for c in group_cols],
         T.StructField("tag", T.StringType()),
         T.StructField("value", T.DoubleType()),
         T.StructField("n", T.LongType()),
     ])
-    return spark.createDataFrame([], schema)
+    return values.sparkSession.createDataFrame(rows, schema)
 
 
 def decile_targets() -> list[tuple[str, int, int]]:

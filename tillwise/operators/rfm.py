@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions import as_of_date, exact_sum, recency_days
-from tillwise.operators.order_stats import decile_targets, order_statistics
+from tillwise.operators.order_stats import decile_targets, order_statistics_rows
 
 FEATURES = ("recency", "frequency", "monetary")
 
@@ -56,12 +56,11 @@ def decile_splits(
     """
     group_cols = group_cols or []
     values = long_features(features, id_col, feature_cols, group_cols)
-    cuts = order_statistics(values, [*group_cols, "feature"], "value", decile_targets())
-    rows = cuts.groupBy(*group_cols, "feature").agg(
-        F.array_sort(F.collect_set("value")).alias("splits")
-    ).collect()
-    result = {tuple(r[c] for c in [*group_cols, "feature"]): list(r["splits"]) for r in rows}
-    return result
+    cuts = order_statistics_rows(values, [*group_cols, "feature"], "value", decile_targets())
+    result: dict[tuple, set[float]] = {}
+    for row in cuts:
+        result.setdefault(tuple(row[: len(group_cols) + 1]), set()).add(row[-2])
+    return {key: sorted(vals) for key, vals in result.items()}
 
 
 def bucket(value: Column, splits: list[float]) -> Column:

@@ -231,12 +231,9 @@ ASSIGNMENT_SCHEMA = T.StructType([
 def read_assignment_lines(spark: SparkSession, path: str, id_type=T.LongType()) -> DataFrame:
     """Read written assignments back with each line's 0-based position over files in name order."""
     lines = read_lines_in_order(spark, path)
-    parts = F.split("text", ",")
-    return lines.select(
-        F.get(parts, 0).cast(id_type).alias("clientId"),
-        F.get(parts, 1).cast("int").alias("segment"),
-        "line",
-    )
+    schema = T.StructType([T.StructField("clientId", id_type), T.StructField("segment", T.IntegerType())])
+    parsed = F.from_csv("text", schema.simpleString(), {"escape": '"'})
+    return lines.select(parsed.alias("_r"), "line").select("_r.clientId", "_r.segment", "line")
 
 
 def sink_segment_assignments(spark: SparkSession, folder: str, as_of: Day = None,

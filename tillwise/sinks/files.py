@@ -108,7 +108,7 @@ def read_lines_in_order(spark: SparkSession, path: str) -> DataFrame:
     """
     from pyspark.sql import Window
 
-    files = spark.read.option("wholetext", True).text(path).select(
+    files = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_name").alias("file"), F.col("value")
     ).where(F.col("file").startswith("part-"))
     lines = files.select(
