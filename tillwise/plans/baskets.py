@@ -154,3 +154,138 @@ def raw_order_rules(spark: SparkSession, folder: str, min_support: float = M.DEF
     ).select(F.col("id").cast("string").alias("id"), "profit")
     _, rules = mine_ranked(M.basket_items(lines), M.product_profits(products), min_support, min_confidence)
     return rules
+
+
+# ---------------------------------------------------------------- DuckDB SQL of the results
+# Itemsets are enumerated level by level (every frequent set's prefix is frequent),
+# deep enough that the last level is empty; each query's SQL is built from these parts.
+
+_MAX_LEVEL = 12
+
+
+def _itemsets_sql(transactions: str, support: float) -> str:
+    levels = [
+        "f1 AS (SELECT item FROM ti GROUP BY item HAVING count(*) >= (SELECT mc FROM mc))",
+        "fi AS (SELECT ti.basketId, ti.item FROM ti JOIN f1 USING (item))",
+        "c1 AS (SELECT basketId, [item] AS items FROM fi)",
+        "l1 AS (SELECT items, count(*) AS freq FROM c1 GROUP BY items HAVING count(*) >= (SELECT mc FROM mc))",
+    ]
+    for k in range(2, _MAX_LEVEL + 1):
+        levels.append(
+            f"c{k} AS (SELECT c.basketId, list_append(c.items, f.item) AS items FROM c{k - 1} c "
+            f"JOIN l{k - 1} USING (items) JOIN fi f ON f.basketId = c.basketId AND f.item > c.items[-1])"
+        )
+        levels.append(
+            f"l{k} AS (SELECT items, count(*) AS freq FROM c{k} GROUP BY items "
+            f"HAVING count(*) >= (SELECT mc FROM mc))"
+        )
+    union = " UNION ALL ".join(f"SELECT items, freq FROM l{k}" for k in range(1, _MAX_LEVEL + 1))
+    return (
+        f"tx AS ({transactions}),\n"
+        "n AS (SELECT count(*) AS n FROM tx),\n"
+        f"mc AS (SELECT CAST(ceil({support} * n) AS BIGINT) AS mc FROM n),\n"
+        "ti AS (SELECT basketId, unnest(items) AS item FROM tx),\n"
+        + ",\n".join(levels)
+        + f",\nitemsets AS ({union})"
+    )
+
+
+def _rules_sql(confidence: float) -> str:
+    return (
+        "zy AS (SELECT items AS z, freq, unnest(items) AS y FROM itemsets WHERE len(items) >= 2),\n"
+        "rules AS (SELECT list_filter(z, lambda x: x <> y) AS antecedent, y AS consequent,\n"
+        "  CAST(zy.freq AS DOUBLE) / i.freq AS confidence\n"
+        "  FROM zy JOIN itemsets i ON i.items = list_filter(z, lambda x: x <> y)\n"
+        f"  WHERE CAST(zy.freq AS DOUBLE) / i.freq >= {confidence})"
+    )
+
+
+_PRODUCT_TRANSACTIONS = (
+    "SELECT basketId, list_sort(list_distinct(list(productId))) AS items FROM purchases "
+    "WHERE basketId IS NOT NULL GROUP BY basketId"
+)
+_PRODUCT_PROFITS = "profits AS (SELECT id AS item, profit FROM products)"
+
+
+def _attribute_parts(attribute: str) -> tuple[str, str]:
+    attr = (
+        f"SELECT id, CASE WHEN lower(trim({attribute})) <> '' THEN lower(trim({attribute})) END AS item, "
+        "profit FROM products"
+    )
+    transactions = (
+        "SELECT p.basketId, coalesce(list_sort(list_distinct(list(a.item) FILTER (WHERE a.item IS NOT NULL))), []) "
+        "AS items FROM (SELECT DISTINCT basketId, productId FROM purchases WHERE basketId IS NOT NULL) p "
+        f"LEFT JOIN ({attr}) a ON p.productId = a.id GROUP BY p.basketId"
+    )
+    profits = f"profits AS (SELECT item, avg(profit) AS profit FROM ({attr}) WHERE item IS NOT NULL GROUP BY item)"
+    return transactions, profits
+
+
+_RAW_TRANSACTIONS = (
+    "SELECT CAST(order_id AS VARCHAR) AS basketId, "
+    "list_sort(list_distinct(list(CAST(product_id AS VARCHAR)))) AS items FROM order_lines GROUP BY order_id"
+)
+_RAW_PROFITS = (
+    "profits AS (SELECT CAST(product_id AS VARCHAR) AS item, "
+    "('0x' || substr(md5(concat_ws(':', '0', 'profit', CAST(product_id AS VARCHAR))), 1, 8))::BIGINT "
+    "/ 4294967296.0 AS profit FROM product_list)"
+)
+
+_RANKED_RULES = (
+    "SELECT antecedent, consequent, confidence, relevance,\n"
+    "  row_number() OVER (ORDER BY relevance DESC NULLS LAST, antecedent, consequent) - 1 AS rank\n"
+    "FROM (SELECT r.antecedent, r.consequent, r.confidence, p.profit * r.confidence AS relevance\n"
+    "      FROM rules r LEFT JOIN profits p ON p.item = r.consequent)"
+)
+
+
+def _with(*parts: str) -> str:
+    return "WITH " + ",\n".join(parts) + "\n"
+
+
+_S, _C = M.DEFAULT_SUPPORT, M.DEFAULT_CONFIDENCE
+
+BASKET_ITEMS_SQL = (
+    "SELECT basketId, list_sort(list_distinct(list(productId))) AS items, count(productId) AS k "
+    "FROM purchases WHERE basketId IS NOT NULL GROUP BY basketId"
+)
+
+FREQUENT_ITEMSETS_SQL = _with(_itemsets_sql(_PRODUCT_TRANSACTIONS, _S)) + "SELECT items, freq FROM itemsets"
+
+RANKED_ITEMSETS_SQL = _with(_itemsets_sql(_PRODUCT_TRANSACTIONS, _S)) + (
+    "SELECT items, freq, row_number() OVER (ORDER BY freq DESC, items) - 1 AS rank FROM itemsets"
+)
+
+SINK_BASKET_REPORT_SQL = _with(_itemsets_sql(_PRODUCT_TRANSACTIONS, _S)) + (
+    "SELECT row_number() OVER (ORDER BY freq DESC, items) - 1 AS rank, freq, CAST(len(items) AS INTEGER) AS size, "
+    "items FROM itemsets"
+)
+
+ASSOCIATION_RULES_SQL = _with(_itemsets_sql(_PRODUCT_TRANSACTIONS, _S), _rules_sql(_C)) + (
+    "SELECT antecedent, consequent, confidence FROM rules"
+)
+
+RULE_RELEVANCE_SQL = _with(_itemsets_sql(_PRODUCT_TRANSACTIONS, _S), _rules_sql(_C), _PRODUCT_PROFITS) + (
+    "SELECT r.antecedent, r.consequent, r.confidence, p.profit, p.profit * r.confidence AS relevance "
+    "FROM rules r LEFT JOIN profits p ON p.item = r.consequent"
+)
+
+RANKED_RULES_SQL = _with(_itemsets_sql(_PRODUCT_TRANSACTIONS, _S), _rules_sql(_C), _PRODUCT_PROFITS) + _RANKED_RULES
+
+MINING_SUMMARY_SQL = _with(_itemsets_sql(_PRODUCT_TRANSACTIONS, _S), _rules_sql(_C)) + (
+    "SELECT (SELECT count(*) FROM itemsets) AS itemsets, (SELECT count(*) FROM rules) AS rules"
+)
+
+BASKET_RECOMMENDATIONS_SQL = _with(_itemsets_sql(_PRODUCT_TRANSACTIONS, _S), _rules_sql(_C)) + (
+    "SELECT t.basketId, coalesce(list_sort(list_distinct(list(r.consequent) FILTER (WHERE r.consequent IS NOT NULL))), []) "
+    "AS recommended FROM tx t LEFT JOIN rules r ON list_has_all(t.items, r.antecedent) "
+    "AND NOT list_contains(t.items, r.consequent) GROUP BY t.basketId"
+)
+
+_BRAND_TX, _BRAND_PROFITS = _attribute_parts("brand")
+BRAND_LEVEL_RULES_SQL = _with(_itemsets_sql(_BRAND_TX, _S), _rules_sql(_C), _BRAND_PROFITS) + _RANKED_RULES
+
+_CATEGORY_TX, _CATEGORY_PROFITS = _attribute_parts("category")
+CATEGORY_LEVEL_RULES_SQL = _with(_itemsets_sql(_CATEGORY_TX, _S), _rules_sql(_C), _CATEGORY_PROFITS) + _RANKED_RULES
+
+RAW_ORDER_RULES_SQL = _with(_itemsets_sql(_RAW_TRANSACTIONS, _S), _rules_sql(_C), _RAW_PROFITS) + _RANKED_RULES

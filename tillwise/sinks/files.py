@@ -51,7 +51,7 @@ def sink_csv(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.createDataFrame([(rows,)], schema)
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -69,7 +69,7 @@ def write_single_csv(df: DataFrame, path: str, header: bool = True) -> int:
     spark = df.sparkSession
     staging = f"{path}.staging-{uuid.uuid4().hex}"
     rows = write_csv(df.repartition(1), staging, header)
-    jvm, fs, target = _hadoop_fs(spark, path)
+    jvm, fs, target = hadoop_fs(spark, path)
     stage_path = jvm.org.apache.hadoop.fs.Path(staging)
     parts = [s.getPath() for s in fs.listStatus(stage_path) if s.getPath().getName().startswith("part-")]
     if len(parts) != 1:
@@ -127,7 +127,7 @@ def write_json_document(df: DataFrame, path: str) -> None:
     spark = df.sparkSession
     staging = f"{path}.staging-{uuid.uuid4().hex}"
     df.coalesce(1).write.mode("overwrite").json(staging)
-    jvm, fs, target = _hadoop_fs(spark, path)
+    jvm, fs, target = hadoop_fs(spark, path)
     stage_path = jvm.org.apache.hadoop.fs.Path(staging)
     parts = [s.getPath() for s in fs.listStatus(stage_path) if s.getPath().getName().startswith("part-")]
     if len(parts) != 1:
