@@ -239,3 +239,10 @@ ORDERS_PER_CLIENT_SQL = "SELECT user_id, count(*) AS orders FROM cart_orders GRO
 MEAN_ORDERS_PER_CLIENT_SQL = (
     "SELECT CAST(count(*) AS DOUBLE) / count(DISTINCT user_id) AS mean_orders FROM cart_orders"
 )
+
+NORMALIZE_RETAIL_DATA_SQL = """
+SELECT 'products' AS table_name, count(*) AS row_count FROM product_list
+UNION ALL SELECT 'purchases', count(*) FROM order_lines
+UNION ALL SELECT 'baskets', count(*) FROM cart_orders
+UNION ALL SELECT 'clients', count(DISTINCT user_id) FROM cart_orders
+"""

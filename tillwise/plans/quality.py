@@ -120,3 +120,5 @@ CHECK_REFERENCES_SQL = " UNION ALL ".join(
 FROM {src} r"""
     for name, src, col, dst, key in REFERENCES
 )
+
+SINK_CSV_SQL = "SELECT count(*) AS row_count FROM purchases"

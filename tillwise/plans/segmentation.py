@@ -484,3 +484,40 @@ ab AS (SELECT clientId,
        FROM pd GROUP BY clientId)
 SELECT avg(CASE WHEN na <= 1 OR greatest(a, b) = 0 THEN 0 ELSE (b - a) / greatest(a, b) END) AS silhouette FROM ab
 """
+
+SEGMENTATION_REPORT_SQL = "WITH " + FIXED_SEGMENTS_CTE + _LONG + """,
+ov AS (SELECT segment, feature, value,
+              row_number() OVER (PARTITION BY segment, feature ORDER BY value) AS pos,
+              count(*) OVER (PARTITION BY segment, feature) AS n FROM lv),
+stats AS (
+  SELECT segment, feature, count(*) AS count,
+         CAST(sum(CAST(value AS DECIMAL(38, 6))) / count(*) AS DOUBLE) AS mean,
+         stddev_samp(value) AS std_dev, min(value) AS min,
+         max(CASE WHEN pos = (n + 3) // 4 THEN value END) AS lower_quartile,
+         max(CASE WHEN pos = (n + 1) // 2 THEN value END) AS median,
+         max(CASE WHEN pos = (3 * n + 3) // 4 THEN value END) AS upper_quartile,
+         max(value) AS max,
+         count(*) AS total_items
+  FROM ov GROUP BY segment, feature),
+st AS (SELECT segment, count(*) AS n, sum(b0) AS s0, sum(b1) AS s1, sum(b2) AS s2,
+              sum(b0 * b0 + b1 * b1 + b2 * b2) AS q FROM seg GROUP BY segment),
+pd AS (SELECT p.clientId, p.segment AS own, st.segment, st.n,
+              (b0 * b0 + b1 * b1 + b2 * b2) * st.n + st.q - 2 * (b0 * st.s0 + b1 * st.s1 + b2 * st.s2) AS tot
+       FROM seg p, st),
+ab AS (SELECT clientId,
+              max(CASE WHEN segment = own THEN n END) AS na,
+              max(CASE WHEN segment = own THEN tot / nullif(n - 1, 0) END) AS a,
+              min(CASE WHEN segment <> own THEN tot / n END) AS b
+       FROM pd GROUP BY clientId),
+sil AS (SELECT avg(CASE WHEN na <= 1 OR greatest(a, b) = 0 THEN 0 ELSE (b - a) / greatest(a, b) END) AS silhouette FROM ab),
+cm AS (SELECT segment, avg(b0) AS c0, avg(b1) AS c1, avg(b2) AS c2 FROM seg GROUP BY segment),
+ws AS (SELECT sum((b0 - c0) ^ 2 + (b1 - c1) ^ 2 + (b2 - c2) ^ 2) AS wssse FROM seg JOIN cm USING (segment))
+SELECT s.segment, s.feature, s.total_items, s.count, s.mean, s.std_dev, s.min, s.lower_quartile, s.median,
+       s.upper_quartile, s.max, s.mean AS typical, (SELECT silhouette FROM sil) AS silhouette,
+       (SELECT wssse FROM ws) AS wssse
+FROM stats s
+"""
+
+SINK_SEGMENT_ASSIGNMENTS_SQL = "WITH " + FIXED_SEGMENTS_CTE + (
+    "SELECT clientId, segment, row_number() OVER (ORDER BY segment, clientId) - 1 AS line FROM seg"
+)

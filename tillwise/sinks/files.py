@@ -86,6 +86,8 @@ def read_csv_file(spark: SparkSession, path: str, schema: T.StructType | None =
     """Read CSV written by this module: header, quoting, empty field as null, "" as ''."""
     reader = spark.read.option("header", True).option("escape", '"').option("multiLine", True)
     reader = reader.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+    # Without a null marker, an unquoted empty field reads as null and "" as ''.
+    reader = reader.option("nullValue", None)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)
