@@ -63,6 +63,9 @@ def mine(
     if num_partitions:
         fp = fp.setNumPartitions(num_partitions)
     model = fp.fit(transactions.select("items"))
+    # The model's itemsets are rebuilt from the mining RDD on every action; keep
+    # one copy so rules, ranks and counts reuse a single mining pass.
+    model.freqItemsets.persist()
     itemsets = model.freqItemsets.select(
         F.array_sort("items").alias("items"), F.col("freq").cast("long").alias("freq")
     )
@@ -134,8 +137,8 @@ def attribute_items(lines: DataFrame, products: DataFrame, attribute: str) -> tu
 
     The attribute is trimmed and lower-cased; lines whose product is unknown or
     whose attribute is null or blank carry no item but keep their basket.
-    Lines are first reduced to distinct (basket, product) pairs so rescans do
-    not travel through the join.
+    Repeated lines are merged by the map-side combine of the basket grouping,
+    so no separate de-duplication shuffle is needed.
     """
     key = F.lower(F.trim(F.col(attribute)))
     attrs = products.select(
@@ -143,7 +146,7 @@ def attribute_items(lines: DataFrame, products: DataFrame, attribute: str) -> tu
         F.when(key != "", key).alias("_item"),
         F.col("profit").cast("double").alias("profit"),
     )
-    pairs = lines.where(F.col("basketId").isNotNull()).select("basketId", F.col("productId").alias("_pid")).distinct()
+    pairs = lines.where(F.col("basketId").isNotNull()).select("basketId", F.col("productId").alias("_pid"))
     keyed = pairs.join(attrs.select("_pid", "_item"), "_pid", "left").select(
         "basketId", F.col("_item").alias("productId")
     )
