@@ -27,7 +27,7 @@ def scan_csv_typed(spark: SparkSession, path: str, schema: T.StructType, mode: s
 
     Header names are ignored. ``mode`` 'permissive' turns an unparsable field
     into null, 'failfast' raises. Quoted text keeps its blanks; quoted fields
-    may span lines.
+    may span lines. An empty field is null and "" is the empty string.
     """
     return (
         spark.read.schema(schema)
@@ -39,6 +39,7 @@ def scan_csv_typed(spark: SparkSession, path: str, schema: T.StructType, mode: s
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", mode.upper())
+        .option("nullValue", None)
         .csv(path)
     )
 
@@ -59,6 +60,7 @@ def scan_tsv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         .option("dateFormat", "yyyy-MM-dd")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("nullValue", None)
         .csv(path)
     )
 
