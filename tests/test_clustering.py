@@ -67,7 +67,7 @@ def test_select_k_has_one_choice_with_the_best_score(spark):
     rows = [(i, float(rng.integers(0, 300)), float(rng.integers(1, 20)), float(rng.random() * 500))
             for i in range(400)]
     df = spark.createDataFrame(rows, "clientId long, recency double, frequency double, monetary double")
-    table, k = S.select_k(df, "clientId", ["recency", "frequency", "monetary"], ks=[5, 4, 3], parallelism=3)
+    table, k = S.select_k(df, "clientId", ["recency", "frequency", "monetary"], ks=[5, 4, 3])
     rows = table.collect()
     assert sorted(r.k for r in rows) == [3, 4, 5]
     assert sum(r.chosen for r in rows) == 1

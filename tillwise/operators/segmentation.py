@@ -47,14 +47,13 @@ def select_k(
     kmeans_seed: int = KMEANS_SEED,
     max_iter: int = MAX_ITER,
     tol: float = TOLERANCE,
-    parallelism: int = 4,
 ) -> tuple[DataFrame, int]:
     """Mean held-out silhouette per k over ``folds`` folds; returns (table of k, silhouette, chosen) and k.
 
     For each held-out fold h, the bucket limits and a K-Means model are fitted
     on the other folds' clients, the held-out clients are bucketed and assigned
     with them, and their silhouette is taken. The highest mean wins; ties go to
-    the larger k.
+    the larger k. Every (fold, k) model trains as its own task of one job.
     """
     spark = features.sparkSession
     if len(feature_cols) != 3:
@@ -75,20 +74,12 @@ def select_k(
             for i, f in enumerate(feature_cols)
         ], F.col(key).alias("_h"))
 
-    train_points = C.weighted_points(points(train, "_h"), ["_h"]).persist()
+    train_points = C.weighted_points(points(train, "_h"), ["_h"])
     test_points = C.weighted_points(points(with_fold, "_fold"), ["_h"])
-    by_fold = {h: train_points.where(F.col("_h") == h).drop("_h").coalesce(1).persist() for h in hs}
-    centres = C.fit_many(by_fold, ks, kmeans_seed, max_iter, tol, parallelism)
-
-    centre_type = T.ArrayType(T.StructType([
-        T.StructField("i", T.IntegerType()), T.StructField("c", T.ArrayType(T.DoubleType()))
-    ]))
-    schema = T.StructType([
-        T.StructField("_h", T.IntegerType()), T.StructField("k", T.IntegerType()),
-        T.StructField("_centres", centre_type),
-    ])
-    rows = [(h, k, [(i, list(c)) for i, c in enumerate(cs)]) for (h, k), cs in centres.items()]
-    centre_table = spark.createDataFrame(rows, schema)
+    models = C.kmeans_by_group(train_points, ["_h"], ks, kmeans_seed, max_iter, tol).persist()
+    centre_table = models.groupBy("_h", "k").agg(F.collect_list(F.struct(
+        F.col("segment").alias("i"), F.array("c0", "c1", "c2").alias("c")
+    )).alias("_centres"))
     coords = [F.col(c) for c in C.COORDS]
     dist = F.transform("_centres", lambda e: F.struct(
         sum(((x - e["c"][j]) * (x - e["c"][j]) for j, x in enumerate(coords)), F.lit(0.0)).alias("d"),
@@ -96,7 +87,7 @@ def select_k(
     ))
     assigned = test_points.join(F.broadcast(centre_table), "_h").withColumn(
         "segment", F.array_min(dist)["i"]
-    ).drop("_centres")
+    ).drop("_centres").persist()
     per_fold = C.silhouette_by(assigned, ["_h", "k"])
     mean = per_fold.groupBy("k").agg(F.avg("silhouette").alias("silhouette"))
     best = Window.orderBy(F.desc_nulls_last("silhouette"), F.desc("k"))
@@ -106,10 +97,8 @@ def select_k(
     rows = table.collect()
     table = spark.createDataFrame(rows, table.schema)
     chosen = next(r["k"] for r in rows if r["chosen"])
-    for df in by_fold.values():
+    for df in (assigned, models, with_fold):
         df.unpersist()
-    train_points.unpersist()
-    with_fold.unpersist()
     return table, chosen
 
 
@@ -140,8 +129,9 @@ def kmeans_segmentation(
         *[bucket(F.col(f).cast("double"), splits.get((f,), [])).cast("double").alias(f"b{i}")
           for i, f in enumerate(feature_cols)],
     )
-    weighted = C.weighted_points(points).coalesce(1).persist()
-    centres = C.fit_kmeans(weighted, k, kmeans_seed, max_iter, tol)
+    weighted = C.weighted_points(points).persist()
+    fitted = C.kmeans_by_group(weighted, [], [k], kmeans_seed, max_iter, tol).orderBy("segment").collect()
+    centres = [[r.c0, r.c1, r.c2] for r in fitted]
     nearest = C.nearest_centre([F.col(c) for c in C.COORDS], centres)
     segmented = points.withColumn("segment", nearest)
     weighted_segments = weighted.withColumn("segment", nearest)

@@ -8,6 +8,7 @@ itemsets and rules are ranked consecutively.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,11 +80,18 @@ def mine_ranked(transactions: DataFrame, profits: DataFrame, min_support: float,
 
 
 def write_basket_report(itemsets: DataFrame, rules: DataFrame, output_dir: str) -> None:
-    """Write the itemsets table (rank, freq, size, items) and the rules table, replacing earlier output."""
-    (itemsets.select("rank", "freq", F.size("items").alias("size"), "items")
-     .write.mode("overwrite").parquet(os.path.join(output_dir, "itemsets")))
-    (rules.select("antecedent", "consequent", "rank", "confidence", "relevance")
-     .write.mode("overwrite").parquet(os.path.join(output_dir, "rules")))
+    """Write the itemsets table (rank, freq, size, items) and the rules table, replacing earlier output.
+
+    The two writes are independent jobs over one mining pass and run together.
+    """
+    writes = [
+        lambda: itemsets.select("rank", "freq", F.size("items").alias("size"), "items")
+        .write.mode("overwrite").parquet(os.path.join(output_dir, "itemsets")),
+        lambda: rules.select("antecedent", "consequent", "rank", "confidence", "relevance")
+        .write.mode("overwrite").parquet(os.path.join(output_dir, "rules")),
+    ]
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        list(pool.map(lambda w: w(), writes))
 
 
 def analyze_baskets(spark: SparkSession, folder: str, min_support: float = M.DEFAULT_SUPPORT,

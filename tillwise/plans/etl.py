@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -183,16 +185,20 @@ def normalize_retail_data(spark: SparkSession, folder: str, output_dir: str | No
         "baskets": baskets_from_raw(cart_orders, as_of, seed=seed),
         "clients": clients_from_raw(cart_orders, seed=seed),
     }
-    counts = []
-    for name, df in tables.items():
-        obs = Observation(f"rows_{name}")
+    def write(item):
+        name, df = item
+        obs = Observation(f"rows_{name}_{uuid.uuid4().hex}")
         writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
         path = os.path.join(output_dir, name)
         if fmt == "csv":
             writer.option("header", True).option("escape", '"').csv(path)
         else:
             writer.format(fmt).save(path)
-        counts.append((name, int(obs.get["rows"])))
+        return name, int(obs.get["rows"])
+
+    # The four writes are independent jobs; submitting them together keeps every core busy.
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        counts = list(pool.map(write, tables.items()))
     return spark.createDataFrame(counts, COUNT_SCHEMA)
 
 

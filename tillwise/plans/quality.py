@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import uuid
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,37 +54,50 @@ REFERENCES = [
 ]
 
 
-def reference_check(referring: DataFrame, column: str, referenced: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """Rows flagged as null-keyed or orphaned, and the orphan rows themselves.
+def reference_check(referring: DataFrame, column: str, referenced: DataFrame, key: str) -> tuple[DataFrame, dict]:
+    """Orphan rows of a reference, and an observation of (row_count, nulls, orphans) over all rows.
 
     The referenced keys are deduplicated before the left join, so a referring
     row matches at most once; a hot referring key is handled by adaptive
-    skew-join splitting or a checked broadcast of the key set.
+    skew-join splitting or a checked broadcast of the key set. The counts are
+    gathered while the orphans are written, in the same pass.
     """
     keys = referenced.select(F.col(key).alias("_key")).distinct().withColumn("_found", F.lit(True))
     flagged = referring.join(keys, referring[column] == keys["_key"], "left")
     orphan = F.col(column).isNotNull() & F.col("_found").isNull()
-    orphans = flagged.where(orphan).drop("_key", "_found")
-    counts = flagged.agg(
+    obs = Observation(f"references-{uuid.uuid4().hex}")
+    observed = flagged.observe(
+        obs,
         F.count(F.lit(1)).alias("row_count"),
         F.count(F.when(F.col(column).isNull(), 1)).alias("nulls"),
         F.count(F.when(orphan, 1)).alias("orphans"),
     )
-    return counts, orphans
+    return observed.where(orphan).drop("_key", "_found"), obs
+
+
+COUNTS_SCHEMA = T.StructType([
+    T.StructField("reference", T.StringType()),
+    T.StructField("row_count", T.LongType()),
+    T.StructField("nulls", T.LongType()),
+    T.StructField("orphans", T.LongType()),
+])
 
 
 def check_references(spark: SparkSession, folder: str, quarantine_dir: str | None = None) -> DataFrame:
     """Referring rows, null keys and orphans per implied reference; orphans go to a quarantine table."""
     quarantine_dir = quarantine_dir or scratch_path(spark, "quarantine")
-    results = []
-    for name, src, col, dst, key in REFERENCES:
-        counts, orphans = reference_check(read_table(spark, folder, src), col, read_table(spark, folder, dst), key)
+
+    def run(ref):
+        name, src, col, dst, key = ref
+        orphans, obs = reference_check(read_table(spark, folder, src), col, read_table(spark, folder, dst), key)
         orphans.write.mode("overwrite").parquet(os.path.join(quarantine_dir, f"{src}.{col}"))
-        results.append(counts.select(F.lit(name).alias("reference"), "row_count", "nulls", "orphans"))
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
+        got = obs.get
+        return name, int(got["row_count"]), int(got["nulls"]), int(got["orphans"])
+
+    # The checks are independent jobs; submitting them together keeps every core busy.
+    with ThreadPoolExecutor(max_workers=len(REFERENCES)) as pool:
+        results = list(pool.map(run, REFERENCES))
+    return spark.createDataFrame(results, COUNTS_SCHEMA)
 
 
 def sanitize_text(spark: SparkSession, folder: str) -> DataFrame:

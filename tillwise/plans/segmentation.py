@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -294,13 +295,18 @@ def segment_entities(
         _, k = S.select_k(features, id_col, feature_cols, ks, seed=seed)
     seg = S.kmeans_segmentation(features, id_col, feature_cols, k)
     assignments = seg.assignments.persist()
-    write_sorted_csv(assignments, os.path.join(output_dir, "assignments"), ["segment", id_col])
     profiled = (raw if raw is not None else features).join(assignments, id_col)
     report = P.segmentation_report(profiled, id_col, feature_cols,
                                    C.silhouette(seg.weighted), C.wssse(seg.weighted))
-    write_json_document(report_document(report, dataset_ids, params),
-                        os.path.join(output_dir, "segmentation.json"))
-    write_provenance(spark, os.path.join(output_dir, "provenance"), "segmentation", dataset_ids, params)
+    writes = [
+        lambda: write_sorted_csv(assignments, os.path.join(output_dir, "assignments"), ["segment", id_col]),
+        lambda: write_json_document(report_document(report, dataset_ids, params),
+                                    os.path.join(output_dir, "segmentation.json")),
+        lambda: write_provenance(spark, os.path.join(output_dir, "provenance"), "segmentation", dataset_ids, params),
+    ]
+    # Assignments, report and provenance are independent outputs; write them together.
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        list(pool.map(lambda w: w(), writes))
     return assignments
 
 
