@@ -77,6 +77,17 @@ def mine(
     return Mining(model, itemsets, rules)
 
 
+def rule_measures(mining: Mining) -> DataFrame:
+    """Rules with support (share of baskets holding X and y) and lift (confidence over y's share)."""
+    return mining.model.associationRules.select(
+        F.array_sort("antecedent").alias("antecedent"),
+        F.get(F.col("consequent"), 0).alias("consequent"),
+        F.col("confidence").cast("double").alias("confidence"),
+        F.col("support").cast("double").alias("support"),
+        F.col("lift").cast("double").alias("lift"),
+    )
+
+
 def ranked_itemsets(itemsets: DataFrame) -> DataFrame:
     """Itemsets with ``rank`` 0..n-1 by freq descending, then items ascending."""
     return consecutive_rank(itemsets, [F.desc("freq"), F.asc("items")])

@@ -70,6 +70,24 @@ def mining_summary(spark: SparkSession, folder: str, min_support: float = M.DEFA
     return M.mining_summary(M.mine(_transactions(spark, folder), min_support, min_confidence))
 
 
+def rule_lift_report(spark: SparkSession, folder: str, min_support: float = M.DEFAULT_SUPPORT,
+                     min_confidence: float = M.DEFAULT_CONFIDENCE) -> DataFrame:
+    """Ranked rules with support and lift beside relevance.
+
+    Relevance favours profitable consequents; lift above 1 shows the antecedent
+    really raises the consequent's chance, so a popular consequent (such as a
+    carrier bag) with a lift near 1 can be told apart from a true affinity.
+    """
+    mining = M.mine(_transactions(spark, folder), min_support, min_confidence)
+    measured = M.rule_measures(mining)
+    scored = M.rule_relevance(measured, M.product_profits(read_table(spark, folder, "products")))
+    ranked = M.consecutive_rank(
+        scored.join(measured.select("antecedent", "consequent", "support", "lift"), ["antecedent", "consequent"]),
+        [F.desc_nulls_last("relevance"), F.asc("antecedent"), F.asc("consequent")],
+    )
+    return ranked.select("antecedent", "consequent", "confidence", "support", "lift", "relevance", "rank")
+
+
 def mine_ranked(transactions: DataFrame, profits: DataFrame, min_support: float,
                 min_confidence: float) -> tuple[DataFrame, DataFrame]:
     """Ranked itemsets and ranked, scored rules of a set of transactions."""
@@ -297,3 +315,15 @@ _CATEGORY_TX, _CATEGORY_PROFITS = _attribute_parts("category")
 CATEGORY_LEVEL_RULES_SQL = _with(_itemsets_sql(_CATEGORY_TX, _S), _rules_sql(_C), _CATEGORY_PROFITS) + _RANKED_RULES
 
 RAW_ORDER_RULES_SQL = _with(_itemsets_sql(_RAW_TRANSACTIONS, _S), _rules_sql(_C), _RAW_PROFITS) + _RANKED_RULES
+
+RULE_LIFT_REPORT_SQL = _with(_itemsets_sql(_PRODUCT_TRANSACTIONS, _S), _rules_sql(_C), _PRODUCT_PROFITS) + (
+    "SELECT r.antecedent, r.consequent, r.confidence,\n"
+    "  z.freq / (SELECT n FROM n) AS support,\n"
+    "  r.confidence / (y.freq / (SELECT n FROM n)) AS lift,\n"
+    "  p.profit * r.confidence AS relevance,\n"
+    "  row_number() OVER (ORDER BY p.profit * r.confidence DESC NULLS LAST, r.antecedent, r.consequent) - 1 AS rank\n"
+    "FROM rules r\n"
+    "JOIN itemsets z ON z.items = list_sort(list_append(r.antecedent, r.consequent))\n"
+    "JOIN itemsets y ON y.items = [r.consequent]\n"
+    "LEFT JOIN profits p ON p.item = r.consequent"
+)

@@ -394,29 +394,35 @@ FROM r
 """
 
 # Fixed segments over exact deciles, shared by the SQL of the fixed-segment queries.
-FIXED_SEGMENTS_CTE = """
-r AS (
-  SELECT clientId, CAST(date_diff('day', max(time), current_date) AS BIGINT) AS recency,
+def _fixed_segments_cte(prefix: str = "", day: str = "current_date", source: str = "baskets") -> str:
+    p = prefix
+    return f"""
+{p}r AS (
+  SELECT clientId, CAST(date_diff('day', max(time), {day}) AS BIGINT) AS recency,
          count(id) AS frequency, CAST(sum(CAST(charge AS DECIMAL(38, 6))) AS DOUBLE) AS monetary
-  FROM baskets GROUP BY clientId),
-rf AS (SELECT clientId, recency, frequency, monetary, coalesce(monetary, 0) AS m0 FROM r),
-v AS (
-  SELECT 'r' AS f, CAST(recency AS DOUBLE) AS x FROM rf
-  UNION ALL SELECT 'f', CAST(frequency AS DOUBLE) FROM rf
-  UNION ALL SELECT 'm', m0 FROM rf),
-o AS (SELECT f, x, row_number() OVER (PARTITION BY f ORDER BY x) AS pos, count(*) OVER (PARTITION BY f) AS n FROM v),
-s AS (SELECT DISTINCT o.f, o.x FROM o, range(1, 10) t(j) WHERE o.pos = (t.j * o.n + 9) // 10),
-p AS (
+  FROM {source} GROUP BY clientId),
+{p}rf AS (SELECT clientId, recency, frequency, monetary, coalesce(monetary, 0) AS m0 FROM {p}r),
+{p}v AS (
+  SELECT 'r' AS f, CAST(recency AS DOUBLE) AS x FROM {p}rf
+  UNION ALL SELECT 'f', CAST(frequency AS DOUBLE) FROM {p}rf
+  UNION ALL SELECT 'm', m0 FROM {p}rf),
+{p}o AS (SELECT f, x, row_number() OVER (PARTITION BY f ORDER BY x) AS pos, count(*) OVER (PARTITION BY f) AS n
+         FROM {p}v),
+{p}s AS (SELECT DISTINCT o.f, o.x FROM {p}o AS o, range(1, 10) t(j) WHERE o.pos = (t.j * o.n + 9) // 10),
+{p}p AS (
   SELECT clientId, recency, frequency, monetary, m0,
-    CAST((SELECT count(*) FROM s WHERE f = 'r' AND x <= recency) AS DOUBLE) AS b0,
-    CAST((SELECT count(*) FROM s WHERE f = 'f' AND x <= frequency) AS DOUBLE) AS b1,
-    CAST((SELECT count(*) FROM s WHERE f = 'm' AND x <= m0) AS DOUBLE) AS b2
-  FROM rf),
-seg AS (
+    CAST((SELECT count(*) FROM {p}s WHERE f = 'r' AND x <= recency) AS DOUBLE) AS b0,
+    CAST((SELECT count(*) FROM {p}s WHERE f = 'f' AND x <= frequency) AS DOUBLE) AS b1,
+    CAST((SELECT count(*) FROM {p}s WHERE f = 'm' AND x <= m0) AS DOUBLE) AS b2
+  FROM {p}rf),
+{p}seg AS (
   SELECT *, CAST((CASE WHEN b0 >= 5 THEN 2 ELSE 0 END) + (CASE WHEN b2 >= 5 THEN 1 ELSE 0 END) AS INTEGER) AS segment
-  FROM p)
+  FROM {p}p)
 """
 
+
+FIXED_SEGMENTS_CTE = _fixed_segments_cte()
+
 FIXED_RFM_SEGMENTS_SQL = "WITH " + FIXED_SEGMENTS_CTE + "SELECT clientId, segment FROM seg"
 
 FEATURE_VECTORS_SQL = (
@@ -527,3 +533,44 @@ FROM stats s
 SINK_SEGMENT_ASSIGNMENTS_SQL = "WITH " + FIXED_SEGMENTS_CTE + (
     "SELECT clientId, segment, row_number() OVER (ORDER BY segment, clientId) - 1 AS line FROM seg"
 )
+
+
+def segment_transitions(spark: SparkSession, folder: str, earlier: Day = None, later: Day = None) -> DataFrame:
+    """How clients move between fixed RFM segments from one reference day to another.
+
+    A client's segment on a day uses only its baskets up to that day, with
+    decile limits refitted over the clients known then. ``later`` defaults to
+    the latest basket day and ``earlier`` to 365 days before it. Clients with
+    no basket by ``earlier`` come from a null segment (new clients). Returns
+    one row per (from_segment, to_segment) with the number of clients.
+    """
+    baskets = read_table(spark, folder, "baskets").select("id", "time", "clientId", "charge").persist()
+    if later is None:
+        later = baskets.agg(F.max("time")).first()[0]
+    later_day = dt.date.fromisoformat(str(later))
+    earlier_day = dt.date.fromisoformat(str(earlier)) if earlier is not None else later_day - dt.timedelta(days=365)
+
+    def segments_on(day: dt.date, name: str) -> DataFrame:
+        known = baskets.where(F.col("time") <= F.lit(day))
+        fixed = R.fixed_rfm_segments(R.rfm(known, day).persist())
+        return fixed.select("clientId", F.col("segment").alias(name))
+
+    before = segments_on(earlier_day, "from_segment")
+    after = segments_on(later_day, "to_segment")
+    return after.join(before, "clientId", "left").groupBy("from_segment", "to_segment").agg(
+        F.count(F.lit(1)).alias("clients")
+    )
+
+
+SEGMENT_TRANSITIONS_SQL = (
+    "WITH d AS (SELECT max(time) AS later, CAST(max(time) - INTERVAL 365 DAY AS DATE) AS earlier FROM baskets),"
+    + _fixed_segments_cte("a_", "(SELECT earlier FROM d)",
+                          "(SELECT * FROM baskets WHERE time <= (SELECT earlier FROM d))") + ","
+    + _fixed_segments_cte("b_", "(SELECT later FROM d)",
+                          "(SELECT * FROM baskets WHERE time <= (SELECT later FROM d))")
+    + """
+SELECT a.segment AS from_segment, b.segment AS to_segment, count(*) AS clients
+FROM b_seg b LEFT JOIN a_seg a USING (clientId)
+GROUP BY ALL
+"""
+)
