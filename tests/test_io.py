@@ -68,3 +68,12 @@ def test_sorted_csv_lines_follow_the_order(spark, workdir):
     lines = K.read_lines_in_order(spark, path).orderBy("line").collect()
     keys = [tuple(int(x) for x in r.text.split(",")[::-1]) for r in lines]
     assert [r.line for r in lines] == list(range(3000)) and keys == sorted(keys)
+
+
+def test_sorted_single_extract_is_in_order(spark, workdir):
+    df = spark.range(0, 2000, 1, 5).select(((F.col("id") * 7919) % 2000).cast("string").alias("ID"))
+    path = os.path.join(workdir, "ids.csv")
+    assert K.write_single_csv(df, path, order_by=[F.col("ID").cast("int").desc()]) == 2000
+    with open(path) as f:
+        values = [int(x) for x in f.read().split()[1:]]
+    assert values == sorted(values, reverse=True)

@@ -37,6 +37,14 @@ def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return conform(read_table(spark, folder, name), RAW_TABLES[name])
 
 
+def union_order_lines(*parts: DataFrame) -> DataFrame:
+    """Order lines from several exports (for example prior and train orders), repeats kept."""
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def products_from_raw(product_list: DataFrame, aisles: DataFrame, departments: DataFrame,
                       brand: str = DEFAULT_BRAND, seed: int = DEFAULT_SEED) -> DataFrame:
     """Canonical products: aisle name as category, department name, constant type and brand,

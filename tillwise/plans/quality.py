@@ -36,6 +36,11 @@ def profile(df: DataFrame) -> DataFrame:
     return spark.createDataFrame(cols, PROFILE_SCHEMA).withColumn("row_count", rows.cast("long"))
 
 
+def preview(df: DataFrame, order_by: list, n: int = 10) -> DataFrame:
+    """The first ``n`` rows of a table in a stated order (a top-n, so the limit is the point)."""
+    return df.orderBy(*order_by).limit(n)
+
+
 def table_profile(spark: SparkSession, folder: str, table: str = "baskets") -> DataFrame:
     """Columns, types and row count of a table."""
     return profile(read_table(spark, folder, table))

@@ -58,17 +58,20 @@ def hadoop_fs(spark: SparkSession, path: str):
     return jvm, fs, hpath
 
 
-def write_single_csv(df: DataFrame, path: str, header: bool = True) -> int:
+def write_single_csv(df: DataFrame, path: str, header: bool = True,
+                     order_by: list | None = None) -> int:
     """Write ``df`` as exactly one CSV file at ``path``; return rows written.
 
     Upstream work stays parallel; only the final rows are shuffled into one
-    writer task, which streams them to the file. The file is staged in a
-    sibling folder of our own and moved into place when the job commits, so a
-    stopped run never leaves a partial extract.
+    writer task, which streams them to the file. With ``order_by`` the rows are
+    range-sorted in parallel and the sorted ranges are written one after the
+    other. The file is staged in a sibling folder of our own and moved into
+    place when the job commits, so a stopped run never leaves a partial extract.
     """
     spark = df.sparkSession
     staging = f"{path}.staging-{uuid.uuid4().hex}"
-    rows = write_csv(df.repartition(1), staging, header)
+    single = df.orderBy(*order_by).coalesce(1) if order_by else df.repartition(1)
+    rows = write_csv(single, staging, header)
     jvm, fs, target = hadoop_fs(spark, path)
     stage_path = jvm.org.apache.hadoop.fs.Path(staging)
     parts = [s.getPath() for s in fs.listStatus(stage_path) if s.getPath().getName().startswith("part-")]
