@@ -77,3 +77,12 @@ def test_sorted_single_extract_is_in_order(spark, workdir):
     with open(path) as f:
         values = [int(x) for x in f.read().split()[1:]]
     assert values == sorted(values, reverse=True)
+
+
+def test_single_file_rewrite_replaces_the_old_file(spark, workdir):
+    path = os.path.join(workdir, "again.csv")
+    K.write_single_csv(spark.range(5).selectExpr("CAST(id AS STRING) AS ID"), path)
+    K.write_single_csv(spark.range(3).selectExpr("CAST(id AS STRING) AS ID"), path)
+    with open(path) as f:
+        assert f.read().split() == ["ID", "0", "1", "2"]
+    assert [n for n in os.listdir(workdir) if "staging" in n] == []

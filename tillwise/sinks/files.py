@@ -58,6 +58,23 @@ def hadoop_fs(spark: SparkSession, path: str):
     return jvm, fs, hpath
 
 
+def _move_into_place(spark: SparkSession, staging: str, path: str, what: str) -> None:
+    """Atomically replace ``path`` with the single part file of our staging folder, then drop the folder."""
+    jvm, fs, target = hadoop_fs(spark, path)
+    stage_path = jvm.org.apache.hadoop.fs.Path(staging)
+    parts = [s.getPath() for s in fs.listStatus(stage_path) if s.getPath().getName().startswith("part-")]
+    if len(parts) != 1:
+        raise RuntimeError(f"expected one {what} part in {staging}, found {len(parts)}")
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        target.toUri(), spark.sparkContext._jsc.hadoopConfiguration()
+    )
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    context.rename(parts[0], target, options)
+    fs.delete(stage_path, True)
+
+
 def write_single_csv(df: DataFrame, path: str, header: bool = True,
                      order_by: list | None = None) -> int:
     """Write ``df`` as exactly one CSV file at ``path``; return rows written.
@@ -72,16 +89,7 @@ def write_single_csv(df: DataFrame, path: str, header: bool = True,
     staging = f"{path}.staging-{uuid.uuid4().hex}"
     single = df.orderBy(*order_by).coalesce(1) if order_by else df.repartition(1)
     rows = write_csv(single, staging, header)
-    jvm, fs, target = hadoop_fs(spark, path)
-    stage_path = jvm.org.apache.hadoop.fs.Path(staging)
-    parts = [s.getPath() for s in fs.listStatus(stage_path) if s.getPath().getName().startswith("part-")]
-    if len(parts) != 1:
-        raise RuntimeError(f"expected one part file in {staging}, found {len(parts)}")
-    if fs.exists(target):
-        fs.delete(target, False)
-    if not fs.rename(parts[0], target):
-        raise RuntimeError(f"could not move the extract to {path}")
-    fs.delete(stage_path, True)
+    _move_into_place(spark, staging, path, "CSV")
     return rows
 
 
@@ -132,16 +140,7 @@ def write_json_document(df: DataFrame, path: str) -> None:
     spark = df.sparkSession
     staging = f"{path}.staging-{uuid.uuid4().hex}"
     df.coalesce(1).write.mode("overwrite").json(staging)
-    jvm, fs, target = hadoop_fs(spark, path)
-    stage_path = jvm.org.apache.hadoop.fs.Path(staging)
-    parts = [s.getPath() for s in fs.listStatus(stage_path) if s.getPath().getName().startswith("part-")]
-    if len(parts) != 1:
-        raise RuntimeError(f"expected one JSON part in {staging}, found {len(parts)}")
-    if fs.exists(target):
-        fs.delete(target, False)
-    if not fs.rename(parts[0], target):
-        raise RuntimeError(f"could not write the report to {path}")
-    fs.delete(stage_path, True)
+    _move_into_place(spark, staging, path, "JSON")
 
 
 def ensure_distinct_output(output: str, inputs: list[str]) -> None:
