@@ -121,8 +121,13 @@ def kmeans_segmentation(
     kmeans_seed: int = KMEANS_SEED,
     max_iter: int = MAX_ITER,
     tol: float = TOLERANCE,
+    trainer: str = "grouped",
 ) -> Segmentation:
-    """Deciles over all entities, K-Means on the weighted points, nearest-centre assignment."""
+    """Deciles over all entities, K-Means on the weighted points, nearest-centre assignment.
+
+    ``trainer`` 'grouped' fits in one grouped-map task (k-means++ start);
+    'mllib' uses Spark MLlib's KMeans (k-means|| start) on the same points.
+    """
     splits = decile_splits(features, id_col, feature_cols)
     points = features.select(
         id_col, *feature_cols,
@@ -130,8 +135,11 @@ def kmeans_segmentation(
           for i, f in enumerate(feature_cols)],
     )
     weighted = C.weighted_points(points).persist()
-    fitted = C.kmeans_by_group(weighted, [], [k], kmeans_seed, max_iter, tol).orderBy("segment").collect()
-    centres = [[r.c0, r.c1, r.c2] for r in fitted]
+    if trainer == "mllib":
+        centres = C.fit_kmeans(weighted.coalesce(1), k, kmeans_seed, max_iter, tol)
+    else:
+        fitted = C.kmeans_by_group(weighted, [], [k], kmeans_seed, max_iter, tol).orderBy("segment").collect()
+        centres = [[r.c0, r.c1, r.c2] for r in fitted]
     nearest = C.nearest_centre([F.col(c) for c in C.COORDS], centres)
     segmented = points.withColumn("segment", nearest)
     weighted_segments = weighted.withColumn("segment", nearest)
