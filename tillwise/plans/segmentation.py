@@ -295,7 +295,8 @@ def segment_entities(
         _, k = S.select_k(features, id_col, feature_cols, ks, seed=seed)
     seg = S.kmeans_segmentation(features, id_col, feature_cols, k)
     assignments = seg.assignments.persist()
-    profiled = (raw if raw is not None else features).join(assignments, id_col)
+    # The segmented table already holds the features beside each segment: no join back.
+    profiled = seg.segmented if raw is None else raw.join(assignments, id_col)
     report = P.segmentation_report(profiled, id_col, feature_cols,
                                    C.silhouette(seg.weighted), C.wssse(seg.weighted))
     writes = [
