@@ -12,7 +12,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillwise.operators import clustering as C
 from tillwise.operators.rfm import bucket, bucket_points, decile_splits

@@ -22,7 +22,6 @@ from tillwise.operators import clustering as C
 from tillwise.operators import profiles as P
 from tillwise.operators import rfm as R
 from tillwise.operators import segmentation as S
-from tillwise.operators.order_stats import decile_targets
 from tillwise.plans.provenance import write_provenance
 from tillwise.session import scratch_path
 from tillwise.sinks.files import (
