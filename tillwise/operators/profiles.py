@@ -110,17 +110,15 @@ def segmentation_report(segmented: DataFrame, id_col: str, features: list[str],
                         silhouette: DataFrame, wssse: DataFrame) -> DataFrame:
     """One row per segment and feature: size, statistics, typical value, silhouette and WSSSE.
 
-    ``silhouette`` and ``wssse`` are one-row DataFrames; they enter as scalar
-    subqueries.
+    Missing values count as 0, so every member has every feature: the size is
+    the feature's count and the typical value its mean, both read from the
+    statistics without another pass. ``silhouette`` and ``wssse`` are one-row
+    DataFrames; they enter as scalar subqueries.
     """
     stats = segment_statistics(segmented, id_col, features)
-    sizes = segment_sizes(segmented).withColumn("segment", F.col("segment").cast("int"))
-    typical = typical_item(segmented, features).unpivot(["segment"], features, "feature", "typical")
-    return (
-        stats.join(sizes, "segment").join(typical, ["segment", "feature"])
-        .select(
-            "segment", "feature", F.col("total_items").cast("long"), *STAT_COLUMNS, "typical",
-            silhouette.select("silhouette").scalar().alias("silhouette"),
-            wssse.select("wssse").scalar().alias("wssse"),
-        )
+    return stats.select(
+        "segment", "feature", F.col("count").alias("total_items"), *STAT_COLUMNS,
+        F.col("mean").alias("typical"),
+        silhouette.select("silhouette").scalar().alias("silhouette"),
+        wssse.select("wssse").scalar().alias("wssse"),
     )
