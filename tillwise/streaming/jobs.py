@@ -2,9 +2,9 @@
 
 Each job reads a folder of files as a stream, keeps its progress in a
 checkpoint folder (so a restart resumes without loss or double counting), and
-writes through an exactly-once sink: Spark's file sink with its commit log, or
+writes through an exactly-once sink: Spark's file sink with its commit log,
 ``foreachBatch`` writing a version folder per micro-batch id (a replayed batch
-rewrites the same version).
+rewrites the same version), or an upsert that records merged batch ids.
 """
 
 from __future__ import annotations
@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillwise.functions import MONEY_DECIMAL, as_of_date, recency_days
 from tillwise.plans.etl import DEFAULT_CONTEXT, DEFAULT_SEED, purchases_from_raw
 from tillwise.plans.pos import payments_extract
 from tillwise.sinks.files import hadoop_fs
+from tillwise.streaming import merge
 
 
 def _run_available(query_builder) -> None:
@@ -50,43 +50,26 @@ def _publish_each_batch(base: str):
     return write
 
 
-def stream_client_totals(spark: SparkSession, source: str, schema: T.StructType, checkpoint: str,
-                         published: str) -> None:
-    """Per-client latest time, basket count and exact charge sum, updated as basket files arrive.
+def stream_rfm(spark: SparkSession, source: str, schema: T.StructType, workdir: str,
+               as_of: dt.date | str | None = None) -> DataFrame:
+    """Keep a per-client RFM table up to date as basket files arrive; return RFM from it.
 
-    A streaming aggregation without a watermark: late rows always count, and
-    the state store keeps one row per client across restarts. The whole
-    per-client table is published after each micro-batch.
+    Each micro-batch is aggregated on its own and upserted into the stored,
+    versioned totals table under its batch id: a batch replayed after a stop
+    is recognised and skipped, so no file counts twice, and no per-client
+    state is held in the streaming state store. Late rows always count
+    (there is no watermark). The table is published after every batch.
     """
-    stream = spark.readStream.schema(schema).parquet(source)
-    totals = stream.groupBy("clientId").agg(
-        F.max("time").alias("last_time"),
-        F.count("id").alias("frequency"),
-        F.sum(F.col("charge").cast(MONEY_DECIMAL)).alias("monetary"),
-    )
-    _run_available(
-        totals.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_publish_each_batch(published))
-    )
+    table = os.path.join(workdir, "rfm")
 
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        merge.merge_batch(spark, table, batch, f"micro-batch-{batch_id}")
 
-def rfm_from_totals(totals: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
-    """RFM from stored per-client totals, with the reference day applied when reading."""
-    return totals.select(
-        "clientId",
-        recency_days(as_of_date(as_of), "last_time").alias("recency"),
-        F.col("frequency").cast("long").alias("frequency"),
-        F.col("monetary").cast("double").alias("monetary"),
+    stream = spark.readStream.schema(schema).parquet(source)
+    _run_available(
+        stream.writeStream.option("checkpointLocation", os.path.join(workdir, "checkpoint")).foreachBatch(upsert)
     )
-
-
-def stream_rfm(spark: SparkSession, source: str, schema: T.StructType, workdir: str,
-               as_of: dt.date | str | None = None) -> DataFrame:
-    """Run the streaming RFM over ``source`` and return RFM from the latest published table."""
-    published = os.path.join(workdir, "published")
-    stream_client_totals(spark, source, schema, os.path.join(workdir, "checkpoint"), published)
-    return rfm_from_totals(spark.read.parquet(latest_version(spark, published)), as_of)
+    return merge.stored_rfm(spark, table, as_of)
 
 
 def stream_basket_items(spark: SparkSession, source: str, schema: T.StructType, workdir: str) -> DataFrame:
