@@ -111,7 +111,7 @@ def orders_per_client_from(cart_orders: DataFrame) -> DataFrame:
 def mean_orders_from(cart_orders: DataFrame) -> DataFrame:
     """One row: order rows divided by distinct users."""
     return cart_orders.agg(
-        (F.count(F.lit(1)) / F.count_distinct("user_id")).cast("double").alias("mean_orders")
+        F.try_divide(F.count(F.lit(1)), F.count_distinct("user_id")).cast("double").alias("mean_orders")
     )
 
 
