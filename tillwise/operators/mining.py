@@ -13,6 +13,7 @@ from pyspark.ml.fpm import FPGrowth, FPGrowthModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.operators.joins import salted_lookup
 from tillwise.operators.ranking import consecutive_rank
 
 DEFAULT_SUPPORT = 0.01
@@ -149,7 +150,8 @@ def attribute_items(lines: DataFrame, products: DataFrame, attribute: str) -> tu
     The attribute is trimmed and lower-cased; lines whose product is unknown or
     whose attribute is null or blank carry no item but keep their basket.
     Repeated lines are merged by the map-side combine of the basket grouping,
-    so no separate de-duplication shuffle is needed.
+    so no separate de-duplication shuffle is needed. The product lookup is a
+    salted join, so a product on most baskets does not land in one task.
     """
     key = F.lower(F.trim(F.col(attribute)))
     attrs = products.select(
@@ -158,7 +160,8 @@ def attribute_items(lines: DataFrame, products: DataFrame, attribute: str) -> tu
         F.col("profit").cast("double").alias("profit"),
     )
     pairs = lines.where(F.col("basketId").isNotNull()).select("basketId", F.col("productId").alias("_pid"))
-    keyed = pairs.join(attrs.select("_pid", "_item"), "_pid", "left").select(
+    lookup = attrs.select(F.col("_pid").alias("_id"), "_item")
+    keyed = salted_lookup(pairs, lookup, "_pid", "_id", salt_by=[F.col("basketId")]).select(
         "basketId", F.col("_item").alias("productId")
     )
     profits = (

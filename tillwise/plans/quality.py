@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillwise.functions import sanitize_text as clean
+from tillwise.operators.joins import salted_lookup
 from tillwise.plans.pos import extract_articles
 from tillwise.schemas import PURCHASES
 from tillwise.session import scratch_path
@@ -63,12 +64,12 @@ def reference_check(referring: DataFrame, column: str, referenced: DataFrame, ke
     """Orphan rows of a reference, and an observation of (row_count, nulls, orphans) over all rows.
 
     The referenced keys are deduplicated before the left join, so a referring
-    row matches at most once; a hot referring key is handled by adaptive
-    skew-join splitting or a checked broadcast of the key set. The counts are
+    row matches at most once; the join is salted, so a hot referring key (a
+    product on most baskets) is spread over many tasks. The counts are
     gathered while the orphans are written, in the same pass.
     """
     keys = referenced.select(F.col(key).alias("_key")).distinct().withColumn("_found", F.lit(True))
-    flagged = referring.join(keys, referring[column] == keys["_key"], "left")
+    flagged = salted_lookup(referring, keys, column, "_key")
     orphan = F.col(column).isNotNull() & F.col("_found").isNull()
     obs = Observation(f"references-{uuid.uuid4().hex}")
     observed = flagged.observe(
@@ -77,7 +78,7 @@ def reference_check(referring: DataFrame, column: str, referenced: DataFrame, ke
         F.count(F.when(F.col(column).isNull(), 1)).alias("nulls"),
         F.count(F.when(orphan, 1)).alias("orphans"),
     )
-    return observed.where(orphan).drop("_key", "_found"), obs
+    return observed.where(orphan).drop("_found"), obs
 
 
 COUNTS_SCHEMA = T.StructType([
