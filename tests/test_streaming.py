@@ -47,3 +47,18 @@ def test_uncommitted_version_is_ignored(spark, workdir):
     merge.batch_totals(df).write.parquet(os.path.join(table, "v=2", "totals"))
     totals, ids, version = merge.read_totals(spark, table)
     assert version == 1 and ids == ["all"]
+
+
+def test_stream_basket_items_merges_lines_across_files(spark, workdir):
+    # Made-up purchase lines; basket B1 arrives in both waves, and one line repeats.
+    first = [("B1", "p1"), ("B1", "p2"), ("B2", "p1"), (None, "p9")]
+    second = [("B1", "p1"), ("B3", "p3"), ("B1", "p4")]
+    schema = "basketId string, productId string"
+    source = os.path.join(workdir, "in")
+    run = os.path.join(workdir, "run")
+    spark.createDataFrame(first, schema).write.parquet(source)
+    jobs.stream_basket_items(spark, source, spark.createDataFrame(first, schema).schema, run)
+    spark.createDataFrame(second, schema).write.mode("append").parquet(source)
+    got = jobs.stream_basket_items(spark, source, spark.createDataFrame(first, schema).schema, run)
+    assert sorted((r.basketId, r.items, r.k) for r in got.collect()) == [
+        ("B1", ["p1", "p2", "p4"], 4), ("B2", ["p1"], 1), ("B3", ["p3"], 1)]

@@ -3,8 +3,9 @@
 Each job reads a folder of files as a stream, keeps its progress in a
 checkpoint folder (so a restart resumes without loss or double counting), and
 writes through an exactly-once sink: Spark's file sink with its commit log,
-``foreachBatch`` writing a version folder per micro-batch id (a replayed batch
-rewrites the same version), or an upsert that records merged batch ids.
+``foreachBatch`` writing a version folder per micro-batch id built from the
+version before it (a replayed batch rebuilds the same version), or an upsert
+that records merged batch ids.
 """
 
 from __future__ import annotations
@@ -30,8 +31,11 @@ def _run_available(query_builder) -> None:
         raise query.exception()
 
 
-def latest_version(spark: SparkSession, base: str) -> str | None:
-    """Path of the highest committed version folder (``v=<n>`` holding ``_SUCCESS``) under ``base``."""
+def latest_version(spark: SparkSession, base: str, before: int | None = None) -> str | None:
+    """Path of the highest committed version folder (``v=<n>`` holding ``_SUCCESS``) under ``base``.
+
+    With ``before``, only versions numbered below it count.
+    """
     jvm, fs, root = hadoop_fs(spark, base)
     if not fs.exists(root):
         return None
@@ -39,14 +43,25 @@ def latest_version(spark: SparkSession, base: str) -> str | None:
     for status in fs.listStatus(root):
         name = status.getPath().getName()
         if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            versions.append(int(name[2:]))
+            number = int(name[2:])
+            if before is None or number < before:
+                versions.append(number)
     return os.path.join(base, f"v={max(versions)}") if versions else None
 
 
-def _publish_each_batch(base: str):
-    """A foreachBatch writer that publishes the batch's full result as version ``v=<batch id>``."""
+def _upsert_each_batch(spark: SparkSession, base: str, key: str):
+    """A foreachBatch writer: rows of the batch replace their key's rows in a new version.
+
+    Version ``v=<batch id>`` is built from the latest version before it, so a
+    batch replayed after a stop rebuilds the same version.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(base, f"v={batch_id}"))
+        previous = latest_version(spark, base, before=batch_id)
+        merged = batch
+        if previous is not None:
+            kept = spark.read.parquet(previous).join(batch.select(key), key, "left_anti")
+            merged = kept.unionByName(batch)
+        merged.write.mode("overwrite").parquet(os.path.join(base, f"v={batch_id}"))
     return write
 
 
@@ -75,8 +90,10 @@ def stream_rfm(spark: SparkSession, source: str, schema: T.StructType, workdir:
 def stream_basket_items(spark: SparkSession, source: str, schema: T.StructType, workdir: str) -> DataFrame:
     """Basket transactions (distinct items, line count) built as purchase files arrive.
 
-    Lines of one basket may arrive in several files; the state store merges
-    them, and lines with a null basket id form no basket.
+    Lines of one basket may arrive in several files; the streaming state
+    store merges them (no watermark, so late lines always count), and lines
+    with a null basket id form no basket. Each micro-batch emits only the
+    baskets it changed, which replace their earlier rows in a new version.
     """
     published = os.path.join(workdir, "published")
     stream = spark.readStream.schema(schema).parquet(source).where(F.col("basketId").isNotNull())
@@ -84,9 +101,9 @@ def stream_basket_items(spark: SparkSession, source: str, schema: T.StructType,
         F.collect_set("productId").alias("items"), F.count("productId").alias("k")
     )
     _run_available(
-        baskets.writeStream.outputMode("complete")
+        baskets.writeStream.outputMode("update")
         .option("checkpointLocation", os.path.join(workdir, "checkpoint"))
-        .foreachBatch(_publish_each_batch(published))
+        .foreachBatch(_upsert_each_batch(spark, published, "basketId"))
     )
     return spark.read.parquet(latest_version(spark, published)).select(
         "basketId", F.array_sort("items").alias("items"), F.col("k").cast("long")
