@@ -16,7 +16,8 @@ def column_bounds(spark: SparkSession, url: str, table: str, column: str,
     """Smallest and largest value of ``column``, read with one small query."""
     query = f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) bounds"
     row = spark.read.jdbc(url, query, properties=properties or {}).first()
-    return row["LO"] if "LO" in row else row["lo"], row["HI"] if "HI" in row else row["hi"]
+    # Databases differ in the case of returned column names, so read by position.
+    return row[0], row[1]
 
 
 def scan_jdbc(spark: SparkSession, url: str, table: str, partition_column: str,
