@@ -121,13 +121,15 @@ def kmeans_segmentation(
     max_iter: int = MAX_ITER,
     tol: float = TOLERANCE,
     trainer: str = "grouped",
+    splits: dict | None = None,
 ) -> Segmentation:
     """Deciles over all entities, K-Means on the weighted points, nearest-centre assignment.
 
     ``trainer`` 'grouped' fits in one grouped-map task (k-means++ start);
     'mllib' uses Spark MLlib's KMeans (k-means|| start) on the same points.
+    ``splits`` may carry decile limits already computed over all entities.
     """
-    splits = decile_splits(features, id_col, feature_cols)
+    splits = splits if splits is not None else decile_splits(features, id_col, feature_cols)
     points = features.select(
         id_col, *feature_cols,
         *[bucket(F.col(f).cast("double"), splits.get((f,), [])).cast("double").alias(f"b{i}")

@@ -288,11 +288,12 @@ def segment_entities(
     """
     features = features.persist()
     ks = list(ks)
-    if len(ks) == 1:
-        k = ks[0]
-    else:
-        _, k = S.select_k(features, id_col, feature_cols, ks, seed=seed)
-    seg = S.kmeans_segmentation(features, id_col, feature_cols, k)
+    # The decile limits over all entities do not depend on k: compute them while k is chosen.
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        pending = pool.submit(R.decile_splits, features, id_col, feature_cols)
+        k = ks[0] if len(ks) == 1 else S.select_k(features, id_col, feature_cols, ks, seed=seed)[1]
+        splits = pending.result()
+    seg = S.kmeans_segmentation(features, id_col, feature_cols, k, splits=splits)
     assignments = seg.assignments.persist()
     # The segmented table already holds the features beside each segment: no join back.
     profiled = seg.segmented if raw is None else raw.join(assignments, id_col)
