@@ -90,11 +90,22 @@ def rule_lift_report(spark: SparkSession, folder: str, min_support: float = M.DE
 
 def mine_ranked(transactions: DataFrame, profits: DataFrame, min_support: float,
                 min_confidence: float) -> tuple[DataFrame, DataFrame]:
-    """Ranked itemsets and ranked, scored rules of a set of transactions."""
+    """Ranked itemsets and ranked, scored rules of a set of transactions.
+
+    Both rankings reuse one mining pass and run at the same time.
+    """
+    mining = M.mine(transactions, min_support, min_confidence)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        itemsets = pool.submit(M.ranked_itemsets, mining.itemsets)
+        rules = pool.submit(lambda: M.ranked_rules(M.rule_relevance(mining.rules, profits)))
+        return itemsets.result(), rules.result()
+
+
+def mine_ranked_rules(transactions: DataFrame, profits: DataFrame, min_support: float,
+                      min_confidence: float) -> DataFrame:
+    """Ranked, scored rules only (the itemsets are not ranked)."""
     mining = M.mine(transactions, min_support, min_confidence)
-    itemsets = M.ranked_itemsets(mining.itemsets)
-    rules = M.ranked_rules(M.rule_relevance(mining.rules, profits))
-    return itemsets, rules
+    return M.ranked_rules(M.rule_relevance(mining.rules, profits))
 
 
 def write_basket_report(itemsets: DataFrame, rules: DataFrame, output_dir: str) -> None:
@@ -144,8 +155,7 @@ def _attribute_rules(spark: SparkSession, folder: str, attribute: str, min_suppo
     purchases = read_table(spark, folder, "purchases")
     products = read_table(spark, folder, "products")
     keyed, profits = M.attribute_items(purchases, products, attribute)
-    _, rules = mine_ranked(M.basket_items(keyed), profits, min_support, min_confidence)
-    return rules
+    return mine_ranked_rules(M.basket_items(keyed), profits, min_support, min_confidence)
 
 
 def brand_level_rules(spark: SparkSession, folder: str, min_support: float = M.DEFAULT_SUPPORT,
@@ -178,8 +188,7 @@ def raw_order_rules(spark: SparkSession, folder: str, min_support: float = M.DEF
         read_raw(spark, folder, "product_list"), read_raw(spark, folder, "aisles"),
         read_raw(spark, folder, "departments"), seed=seed,
     ).select(F.col("id").cast("string").alias("id"), "profit")
-    _, rules = mine_ranked(M.basket_items(lines), M.product_profits(products), min_support, min_confidence)
-    return rules
+    return mine_ranked_rules(M.basket_items(lines), M.product_profits(products), min_support, min_confidence)
 
 
 # ---------------------------------------------------------------- DuckDB SQL of the results
