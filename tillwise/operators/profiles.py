@@ -8,6 +8,7 @@ into one task.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -113,12 +114,16 @@ def segmentation_report(segmented: DataFrame, id_col: str, features: list[str],
     Missing values count as 0, so every member has every feature: the size is
     the feature's count and the typical value its mean, both read from the
     statistics without another pass. ``silhouette`` and ``wssse`` are one-row
-    DataFrames; they enter as scalar subqueries.
+    DataFrames; their two numbers are computed while the quartiles are.
     """
-    stats = segment_statistics(segmented, id_col, features)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        sil = pool.submit(lambda: silhouette.first()[0])
+        err = pool.submit(lambda: wssse.first()[0])
+        stats = segment_statistics(segmented, id_col, features)
+        sil_value, err_value = sil.result(), err.result()
     return stats.select(
         "segment", "feature", F.col("count").alias("total_items"), *STAT_COLUMNS,
         F.col("mean").alias("typical"),
-        silhouette.select("silhouette").scalar().alias("silhouette"),
-        wssse.select("wssse").scalar().alias("wssse"),
+        F.lit(sil_value).cast("double").alias("silhouette"),
+        F.lit(err_value).cast("double").alias("wssse"),
     )
