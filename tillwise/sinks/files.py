@@ -52,6 +52,7 @@ def sink_csv(df: DataFrame, path: str) -> DataFrame:
 
 
 def hadoop_fs(spark: SparkSession, path: str):
+    """The JVM view, Hadoop FileSystem and Path for ``path``, so any cluster file system works."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
