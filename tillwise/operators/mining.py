@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml.fpm import FPGrowth, FPGrowthModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -63,10 +64,17 @@ def mine(
                   minSupport=min_support, minConfidence=min_confidence)
     if num_partitions:
         fp = fp.setNumPartitions(num_partitions)
-    model = fp.fit(transactions.select("items"))
-    # The model's itemsets are rebuilt from the mining RDD on every action; keep
-    # one copy so rules, ranks and counts reuse a single mining pass.
-    model.freqItemsets.persist()
+    # FP-Growth reads its input three times (count, frequent items, itemsets),
+    # and the itemsets pass runs lazily after fit() has released its own cache.
+    # Keep the baskets cached until the itemsets are materialised, so the
+    # transactions are built once; the itemsets stay cached for rules, ranks
+    # and counts. Lost blocks of either are recomputed from lineage.
+    items = transactions.select("items").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = fp.fit(items)
+        model.freqItemsets.persist(StorageLevel.MEMORY_AND_DISK).count()
+    finally:
+        items.unpersist()
     itemsets = model.freqItemsets.select(
         F.array_sort("items").alias("items"), F.col("freq").cast("long").alias("freq")
     )
