@@ -13,11 +13,12 @@ import math
 import os
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillwise.functions import exact_mean
+from tillwise.functions.money import MONEY_DECIMAL
 from tillwise.operators import clustering as C
 from tillwise.operators import profiles as P
 from tillwise.operators import rfm as R
@@ -575,3 +576,53 @@ FROM b_seg b LEFT JOIN a_seg a USING (clientId)
 GROUP BY ALL
 """
 )
+
+
+def store_rfm_profile(spark: SparkSession, folder: str, as_of: Day = None) -> DataFrame:
+    """How each store's trade splits over the fixed RFM segments of its clients.
+
+    A client's segment comes from all of its baskets, in every store. Per store
+    (``posId``, null for baskets without one) and segment: the distinct clients
+    who bought there, their baskets there, the revenue (exact sum of charges,
+    null when all are null) and its share of the store's revenue.
+
+    Baskets are first reduced to one row per (store, client) with map-side
+    combining, so the walk-in client adds at most one row per store to the
+    join with the segments. The null client keeps its segment through a
+    null-safe join.
+    """
+    baskets = read_table(spark, folder, "baskets")
+    per_client = baskets.groupBy("posId", "clientId").agg(
+        F.count("id").alias("_baskets"),
+        F.sum(F.col("charge").cast(MONEY_DECIMAL)).alias("_revenue"),
+    )
+    segments = _fixed(spark, folder, as_of).select(F.col("clientId").alias("_client"), "segment")
+    joined = per_client.join(segments, per_client["clientId"].eqNullSafe(segments["_client"]))
+    grouped = joined.groupBy("posId", "segment").agg(
+        F.count(F.lit(1)).alias("clients"),
+        F.sum("_baskets").alias("baskets"),
+        F.sum("_revenue").alias("_revenue"),
+    )
+    store_total = F.sum("_revenue").over(Window.partitionBy("posId")).cast("double")
+    revenue = F.col("_revenue").cast("double")
+    return grouped.select(
+        "posId",
+        F.col("segment").cast("int"),
+        F.col("clients").cast("long"),
+        F.col("baskets").cast("long"),
+        revenue.alias("revenue"),
+        F.when(store_total != 0, revenue / store_total).alias("revenue_share"),
+    )
+
+
+STORE_RFM_PROFILE_SQL = "WITH " + FIXED_SEGMENTS_CTE + """,
+pc AS (SELECT posId, clientId, count(id) AS baskets, sum(CAST(charge AS DECIMAL(38, 6))) AS revenue
+       FROM baskets GROUP BY posId, clientId),
+g AS (SELECT pc.posId, seg.segment, count(*) AS clients, sum(pc.baskets) AS baskets, sum(pc.revenue) AS revenue
+      FROM pc JOIN seg ON pc.clientId IS NOT DISTINCT FROM seg.clientId GROUP BY pc.posId, seg.segment),
+t AS (SELECT *, CAST(sum(revenue) OVER (PARTITION BY posId) AS DOUBLE) AS store_total FROM g)
+SELECT posId, CAST(segment AS INTEGER) AS segment, clients, CAST(baskets AS BIGINT) AS baskets,
+       CAST(revenue AS DOUBLE) AS revenue,
+       CASE WHEN store_total <> 0 THEN CAST(revenue AS DOUBLE) / store_total END AS revenue_share
+FROM t
+"""
