@@ -71,3 +71,59 @@ def test_approx_deciles_are_values_within_rank_error(spark, small):
         for j, v in mine:
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert ranks and min(abs(r - j * n / 10) for r in ranks) <= 0.001 * n + 1
+
+
+def test_store_profile_matches_brute_force_on_odd_rows(spark, workdir):
+    import datetime as dt
+    from collections import defaultdict
+    from decimal import Decimal
+
+    from tillwise.schemas import BASKETS
+
+    day = dt.date(2024, 6, 30)
+    rows = []
+    # Made-up baskets: a hot walk-in client (0) in two stores, a null client, a
+    # null store, a repeated row, a refund, null and zero charges, a null id.
+    for i in range(30):
+        rows.append((f"w{i}", day - dt.timedelta(days=i), 0, "cash", 1 + i % 2, 10.0 + i))
+    for c in range(1, 13):
+        for j in range(c % 4 + 1):
+            rows.append((f"c{c}-{j}", day - dt.timedelta(days=40 * c + j), c, "card", c % 3 + 1, 5.5 * c - j))
+    rows += [
+        ("n1", day, None, "card", 2, 7.25),
+        ("n2", day - dt.timedelta(days=3), None, None, None, 1.0),
+        ("c1-0", day - dt.timedelta(days=40), 1, "card", 2, 5.5),
+        ("r1", day - dt.timedelta(days=5), 2, "card", 3, -4.0),
+        ("z1", day - dt.timedelta(days=6), 3, "card", None, 0.0),
+        ("x1", day - dt.timedelta(days=7), 4, "card", 1, None),
+        (None, day - dt.timedelta(days=8), 5, "card", 1, 2.0),
+    ]
+    from pyspark.sql import types as T
+
+    nullable = T.StructType([T.StructField(f.name, f.dataType, True) for f in BASKETS.fields])
+    data = [dict(zip(["id", "time", "clientId", "paymentMethod", "posId", "charge"], r)) for r in rows]
+    spark.createDataFrame([tuple(d.get(f.name) for f in nullable.fields) for d in data], nullable) \
+        .write.parquet(os.path.join(workdir, "baskets.parquet"))
+
+    got = {(r.posId, r.segment): r for r in segmentation.store_rfm_profile(spark, workdir, day).collect()}
+
+    segment_of = {r.clientId: r.segment for r in segmentation.fixed_rfm_segments(spark, workdir, day).collect()}
+    clients, baskets = defaultdict(set), defaultdict(int)
+    revenue, store_total = {}, defaultdict(Decimal)
+    for d in data:
+        key = (d["posId"], segment_of[d["clientId"]])
+        clients[key].add(d["clientId"])
+        baskets[key] += d["id"] is not None
+        if d["charge"] is not None:
+            revenue[key] = revenue.get(key, Decimal(0)) + Decimal(str(d["charge"]))
+            store_total[d["posId"]] += Decimal(str(d["charge"]))
+    assert set(got) == set(clients)
+    for key, row in got.items():
+        assert row.clients == len(clients[key])
+        assert row.baskets == baskets[key]
+        want = revenue.get(key)
+        assert (row.revenue is None) == (want is None)
+        if want is not None:
+            assert row.revenue == float(want)
+            total = store_total[key[0]]
+            assert row.revenue_share == (float(want) / float(total) if total != 0 else None)
