@@ -578,6 +578,30 @@ GROUP BY ALL
 )
 
 
+def segment_drift(spark: SparkSession, folder: str, earlier: Day = None, later: Day = None) -> DataFrame:
+    """One row: how many returning clients changed fixed RFM segment between two days.
+
+    Returning clients had a basket by ``earlier`` (and so have a segment on
+    both days); ``changed`` of them sit in another segment on ``later``, and
+    ``drift_share`` is changed / returning (null with no returning client).
+    New clients (first basket after ``earlier``) are counted apart. Days
+    default as in :func:`segment_transitions`, whose small table this reduces.
+    """
+    moves = segment_transitions(spark, folder, earlier, later)
+    known = F.col("from_segment").isNotNull()
+    changed = known & (F.col("from_segment") != F.col("to_segment"))
+    totals = moves.agg(
+        F.coalesce(F.sum(F.when(known, F.col("clients"))), F.lit(0)).cast("long").alias("returning_clients"),
+        F.coalesce(F.sum(F.when(changed, F.col("clients"))), F.lit(0)).cast("long").alias("changed"),
+        F.coalesce(F.sum(F.when(~known, F.col("clients"))), F.lit(0)).cast("long").alias("new_clients"),
+    )
+    return totals.select(
+        "returning_clients", "changed", "new_clients",
+        F.when(F.col("returning_clients") > 0,
+               F.col("changed") / F.col("returning_clients")).alias("drift_share"),
+    )
+
+
 def store_rfm_profile(spark: SparkSession, folder: str, as_of: Day = None) -> DataFrame:
     """How each store's trade splits over the fixed RFM segments of its clients.
 
@@ -626,3 +650,13 @@ SELECT posId, CAST(segment AS INTEGER) AS segment, clients, CAST(baskets AS BIGI
        CASE WHEN store_total <> 0 THEN CAST(revenue AS DOUBLE) / store_total END AS revenue_share
 FROM t
 """
+
+SEGMENT_DRIFT_SQL = """
+SELECT CAST(coalesce(sum(clients) FILTER (WHERE from_segment IS NOT NULL), 0) AS BIGINT) AS returning_clients,
+       CAST(coalesce(sum(clients) FILTER (WHERE from_segment <> to_segment), 0) AS BIGINT) AS changed,
+       CAST(coalesce(sum(clients) FILTER (WHERE from_segment IS NULL), 0) AS BIGINT) AS new_clients,
+       CASE WHEN coalesce(sum(clients) FILTER (WHERE from_segment IS NOT NULL), 0) > 0
+            THEN CAST(coalesce(sum(clients) FILTER (WHERE from_segment <> to_segment), 0) AS DOUBLE)
+                 / sum(clients) FILTER (WHERE from_segment IS NOT NULL) END AS drift_share
+FROM (""" + SEGMENT_TRANSITIONS_SQL + """) AS moves
+"""
