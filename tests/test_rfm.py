@@ -66,3 +66,20 @@ def test_fixed_segments_partition_clients(spark, small):
     assert {r.segment for r in rows} <= {0, 1, 2, 3}
     for r in rows:
         assert r.segment == 2 * (r.b0 >= 5) + (r.b2 >= 5)
+
+
+def test_rfm_on_days_equals_rfm_of_the_baskets_up_to_each_day(spark):
+    day = dt.date(2024, 3, 31)
+    # Made-up baskets: a client seen only after the first day, null and negative
+    # charges, a repeated row, a null id and a basket after both days.
+    rows = [
+        ("a1", dt.date(2024, 1, 5), 1, 10.0), ("a2", dt.date(2024, 3, 1), 1, -2.5),
+        ("a2", dt.date(2024, 3, 1), 1, -2.5), ("b1", dt.date(2024, 2, 1), 2, None),
+        ("b2", dt.date(2024, 3, 20), 2, 4.0), ("c1", dt.date(2024, 3, 30), 3, 1.25),
+        (None, dt.date(2024, 1, 1), 3, 7.0), ("d1", dt.date(2024, 5, 1), 4, 3.0),
+    ]
+    baskets = spark.createDataFrame(rows, "id string, time date, clientId long, charge double")
+    days = [dt.date(2024, 2, 15), day]
+    for day_, got in zip(days, R.rfm_on_days(baskets, days)):
+        want = R.rfm(baskets.where(baskets.time <= day_), day_)
+        assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())

@@ -36,6 +36,35 @@ def rfm(baskets: DataFrame, as_of: dt.date | str | None = None, client_col: str
     )
 
 
+def rfm_on_days(baskets: DataFrame, days: list[dt.date], client_col: str = "clientId") -> list[DataFrame]:
+    """RFM per client as it stood on each of several days, from one grouping of the baskets.
+
+    The table for day d equals ``rfm(baskets.where(time <= d), d)``: only
+    baskets up to d count, and a client appears once it has one. Each day is a
+    set of conditional aggregates in the same grouping, so the fact table is
+    scanned and shuffled once (with partial aggregation) instead of being
+    cached and re-read per day; only the per-client result is cached.
+    """
+    aggs = []
+    for i, day in enumerate(days):
+        seen = F.col("time") <= F.lit(day)
+        aggs += [
+            F.max(F.when(seen, F.col("time"))).alias(f"_last{i}"),
+            F.count(F.when(seen, F.col("id"))).alias(f"_freq{i}"),
+            exact_sum(F.when(seen, F.col("charge"))).alias(f"_money{i}"),
+        ]
+    grouped = baskets.groupBy(client_col).agg(*aggs).persist()
+    return [
+        grouped.where(F.col(f"_last{i}").isNotNull()).select(
+            client_col,
+            recency_days(as_of_date(day), f"_last{i}").alias("recency"),
+            F.col(f"_freq{i}").cast("long").alias("frequency"),
+            F.col(f"_money{i}").alias("monetary"),
+        )
+        for i, day in enumerate(days)
+    ]
+
+
 def long_features(features: DataFrame, id_col: str, feature_cols: list[str], extra: list[str] | None = None) -> DataFrame:
     """(id, extra..., feature, value) with every feature cast to double."""
     extra = extra or []

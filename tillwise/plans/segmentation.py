@@ -546,19 +546,15 @@ def segment_transitions(spark: SparkSession, folder: str, earlier: Day = None, l
     no basket by ``earlier`` come from a null segment (new clients). Returns
     one row per (from_segment, to_segment) with the number of clients.
     """
-    baskets = read_table(spark, folder, "baskets").select("id", "time", "clientId", "charge").persist()
+    baskets = read_table(spark, folder, "baskets").select("id", "time", "clientId", "charge")
     if later is None:
         later = baskets.agg(F.max("time")).first()[0]
     later_day = dt.date.fromisoformat(str(later))
     earlier_day = dt.date.fromisoformat(str(earlier)) if earlier is not None else later_day - dt.timedelta(days=365)
 
-    def segments_on(day: dt.date, name: str) -> DataFrame:
-        known = baskets.where(F.col("time") <= F.lit(day))
-        fixed = R.fixed_rfm_segments(R.rfm(known, day).persist())
-        return fixed.select("clientId", F.col("segment").alias(name))
-
-    before = segments_on(earlier_day, "from_segment")
-    after = segments_on(later_day, "to_segment")
+    rfm_then, rfm_now = R.rfm_on_days(baskets, [earlier_day, later_day])
+    before = R.fixed_rfm_segments(rfm_then).select("clientId", F.col("segment").alias("from_segment"))
+    after = R.fixed_rfm_segments(rfm_now).select("clientId", F.col("segment").alias("to_segment"))
     return after.join(before, "clientId", "left").groupBy("from_segment", "to_segment").agg(
         F.count(F.lit(1)).alias("clients")
     )
