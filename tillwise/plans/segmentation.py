@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillwise.functions import exact_mean
+from tillwise.functions import as_of_date, exact_mean, recency_days
 from tillwise.functions.money import MONEY_DECIMAL
 from tillwise.operators import clustering as C
 from tillwise.operators import profiles as P
@@ -608,15 +608,27 @@ def store_rfm_profile(spark: SparkSession, folder: str, as_of: Day = None) -> Da
 
     Baskets are first reduced to one row per (store, client) with map-side
     combining, so the walk-in client adds at most one row per store to the
-    join with the segments. The null client keeps its segment through a
-    null-safe join.
+    join with the segments. Each client's RFM is re-aggregated exactly from
+    those rows (latest day, summed counts, summed exact charges), so the fact
+    table is scanned and shuffled once. The null client keeps its segment
+    through a null-safe join.
     """
     baskets = read_table(spark, folder, "baskets")
     per_client = baskets.groupBy("posId", "clientId").agg(
+        F.max("time").alias("_last"),
         F.count("id").alias("_baskets"),
         F.sum(F.col("charge").cast(MONEY_DECIMAL)).alias("_revenue"),
+    ).persist()
+    totals = per_client.groupBy("clientId").agg(
+        F.max("_last").alias("_last"), F.sum("_baskets").alias("_frequency"), F.sum("_revenue").alias("_money")
     )
-    segments = _fixed(spark, folder, as_of).select(F.col("clientId").alias("_client"), "segment")
+    client_rfm_table = totals.select(
+        "clientId",
+        recency_days(as_of_date(as_of), "_last").alias("recency"),
+        F.col("_frequency").cast("long").alias("frequency"),
+        F.col("_money").cast("double").alias("monetary"),
+    ).persist()
+    segments = R.fixed_rfm_segments(client_rfm_table).select(F.col("clientId").alias("_client"), "segment")
     joined = per_client.join(segments, per_client["clientId"].eqNullSafe(segments["_client"]))
     grouped = joined.groupBy("posId", "segment").agg(
         F.count(F.lit(1)).alias("clients"),
