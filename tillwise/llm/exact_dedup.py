@@ -72,7 +72,7 @@ def exact_copies(docs: DataFrame, fingerprint: Callable[[Column], Column] = F.xx
     """Groups of documents whose texts are equal apart from white space, and who stays.
 
     Returns one row per document of ``docs`` (``doc_id``, ``text``): doc_id, keep_id,
-    group_size, kept and text_sha256 (of the text without white space). Of equal texts the one
+    group_size, kept, text_sha256 (of the text without white space) and n_chars. Of equal texts the one
     with the most characters in its original form stays, then the smallest doc_id, a null
     doc_id last; of fully repeated rows one stays. A null text counts as empty; empty texts
     are equal to one another; an empty table gives no rows; other columns are ignored.
@@ -90,6 +90,22 @@ def exact_copies(docs: DataFrame, fingerprint: Callable[[Column], Column] = F.xx
         .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
         .select(
             "doc_id", F.col("best.doc_id").alias("keep_id"), "group_size",
-            (first & F.col("doc_id").eqNullSafe(F.col("best.doc_id"))).alias("kept"), "text_sha256",
+            (first & F.col("doc_id").eqNullSafe(F.col("best.doc_id"))).alias("kept"), "text_sha256", "n_chars",
         )
     )
+
+
+def drop_exact_copies(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row of each group of equal texts, all columns as they were."""
+
+    def key(doc_id: Column, n_chars: Column, digest: Column) -> Column:
+        return F.concat_ws(":", digest, n_chars, doc_id)
+
+    stay = exact_copies(docs).filter("kept").select(
+        key(F.col("doc_id"), F.col("n_chars"), F.col("text_sha256")).alias("_document")
+    )
+    own = key(
+        F.col("doc_id").cast("long"), F.length(whole_text(F.col("text"))), F.sha2(normalised(F.col("text")), 256)
+    )
+    marked = docs.withColumn("_document", own).join(stay, "_document", "left_semi")
+    return marked.dropDuplicates(["_document"]).select(*docs.columns)

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillwise.llm.labels import labelled_sample
 from tillwise.llm.text import whole_text
@@ -103,19 +104,20 @@ def train_quality(docs: DataFrame, labels: DataFrame, rows: int = 3000, seed: in
     return fit([row["text"].encode() for row in sample], marks, seed=seed)
 
 
-def score_quality(docs: DataFrame, net: ByteNet | None) -> DataFrame:
-    """doc_id and score, the probability that a text is good, for every row of ``docs``.
+def score_quality(docs: DataFrame, net: ByteNet | None, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep`` of ``docs`` and score, the probability that the text is good.
 
     Every text is read whole. Null and empty texts are scored as empty ones; repeated rows get
-    equal scores; without a network every score is 0.5; an empty table gives no rows.
+    equal scores; without a network every score is 0.5; an empty table gives no rows; other
+    columns are ignored, and an old column of the name score gives way.
     """
+    kept = [name for name in keep if name != "score"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = [net.probability(text.as_py().encode()) if net else 0.5 for text in batch.column(1)]
-            yield pa.record_batch(
-                [batch.column(0), pa.array(scores, pa.float64())], names=["doc_id", "score"]
-            )
+            scores = [net.probability(text.as_py().encode()) if net else 0.5 for text in batch.column(0)]
+            yield pa.record_batch([*batch.columns[1:], pa.array(scores, pa.float64())], names=[*kept, "score"])
 
-    rows = docs.select(F.col("doc_id").cast("long"), whole_text(F.col("text")).alias("text"))
-    return rows.mapInArrow(score, "doc_id long, score double")
+    rows = docs.select(whole_text(F.col("text")).alias("_text"), *kept)
+    schema = T.StructType([*rows.schema.fields[1:], T.StructField("score", T.DoubleType())])
+    return rows.mapInArrow(score, schema)

@@ -1,8 +1,9 @@
 """Document toxicity by gradient-boosted trees over dense features, calibrated.
 
 The features say how much of a text is made of insults, how close they stand to a second
-person, and how it shouts, punctuates and disguises words. They are plain Spark expressions;
-trees and isotonic calibration are MLlib's.
+person, and how it shouts, punctuates and disguises words. Common English insults are given;
+those of other languages and new ones are learned as word stems from labelled documents. The
+features are plain Spark expressions; trees and isotonic calibration are MLlib's.
 """
 
 from __future__ import annotations
@@ -29,39 +30,90 @@ SLURS_ON_WORTH = (
     "stupid", "dumb", "pathetic", "worthless", "disgusting", "useless", "ugly", "filthy",
     "crazy", "retarded", "hateful", "shit", "fuck", "fucking", "damn",
 )
-YOU = "you|your|yours|yourself|du|dich|dir|dein|tu|te|toi|ton|vous|usted|ustedes"
-_ANY = "|".join(INSULTS + SLURS_ON_WORTH)
-PATTERNS = {
-    "insults": rf"(?i)\b(?:{'|'.join(INSULTS)})s?\b",
-    "slurs": rf"(?i)\b(?:{'|'.join(SLURS_ON_WORTH)})\b",
-    "aimed": rf"(?i)\b(?:{YOU})\b(?:\W+\w+){{0,4}}?\W+(?:{_ANY})\b",
-    "capitals": r"\b[A-Z]{3,}\b",
-    "marks": r"[!?]",
-    "disguised": r"[A-Za-z][@$*013457]+[A-Za-z]",
-}
-FEATURES = [*PATTERNS, "n_words", "insult_count"]
-
-
-def features(text: Column) -> dict[str, Column]:
+YOU = (
+    "you", "your", "yours", "yourself", "du", "dich", "dir", "dein", "tu", "te", "toi", "ton",
+    "vous", "usted", "ustedes",
+)
+MAX_STEMS = 64
+FEATURES = [
+    "insults", "slurs", "stems", "aimed", "capitals", "marks", "disguised", "n_words", "insult_count"
+]
+
+
+def learn_stems(sample: DataFrame) -> list[str]:
+    """At most MAX_STEMS beginnings of words (3 to 8 letters) that labelled toxic texts hold and
+    others almost never do, from the bounded ``sample`` (``text``, ``label``).
+
+    Near copies would pass their every rare word off as an insult, so of the texts that share
+    the least hash of their long words only one counts."""
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{3,}"), F.lit(0)))
+    hashes = F.transform(F.filter("words", lambda w: F.length(w) > 7), lambda w: F.xxhash64(w))
+    texts = (
+        sample.select("label", words.alias("words"))
+        .withColumn("copy_of", F.coalesce(F.array_min(hashes), F.xxhash64("words")))
+        .dropDuplicates(["copy_of", "label"])
+    )
+    stems = F.array(*(F.substring("word", 1, size) for size in range(3, 9)))
+    counted = (
+        texts.withColumn("text_id", F.monotonically_increasing_id())
+        .select("text_id", "label", F.explode("words").alias("word"))
+        .select("text_id", "label", F.explode(stems).alias("stem")).distinct()
+        .groupBy("stem").agg(F.sum("label").alias("toxic"), F.count(F.lit(1)).alias("texts"))
+        .filter("toxic >= 4 AND toxic >= 0.9 * texts")
+        .orderBy(F.desc("toxic"), F.length("stem").desc(), "stem").limit(20 * MAX_STEMS)
+    )
+    chosen: list[str] = []
+    for row in counted.collect():
+        stem = row["stem"]
+        if len(chosen) < MAX_STEMS and not any(c.startswith(stem) or stem.startswith(c) for c in chosen):
+            chosen.append(stem)
+    return sorted(chosen)
+
+
+def features(text: Column, stems: list[str]) -> dict[str, Column]:
     """Rates per word of each pattern, the number of words and that of insults."""
-    words = F.regexp_count(text, F.lit(WORD))
-    counts = {name: F.regexp_count(text, F.lit(pattern)) for name, pattern in PATTERNS.items()}
-    rates = {name: count / F.greatest(words, F.lit(1)) for name, count in counts.items()}
-    total = (counts["insults"] + counts["slurs"]).cast("double")
-    return rates | {"n_words": F.log1p(words), "insult_count": total}
+    lower, known = F.lower(text), INSULTS + SLURS_ON_WORTH
+
+    def count(where: Column, pattern: str) -> Column:
+        return F.regexp_count(where, F.lit(pattern))
+
+    def starting(words: list[str] | tuple[str, ...]) -> str:
+        """Any of the words, where a word starts; its first letter is looked at first."""
+        return rf"(?=[{''.join(sorted({w[0] for w in words}))}])(?<!\p{{L}})(?:{'|'.join(words)})"
+
+    every = sorted({*known, *stems})
+    total = count(lower, starting(every))
+
+    def if_any(pattern: str) -> Column:
+        """One pass finds the few texts with an insult; only they are looked at further."""
+        return F.when(total > 0, count(lower, pattern)).otherwise(0)
+
+    counts = {
+        "insults": if_any(starting(INSULTS) + r"s?\b"),
+        "slurs": if_any(starting(SLURS_ON_WORTH) + r"\b"),
+        "stems": if_any(starting(stems)) if stems else F.lit(0),
+        "aimed": if_any(starting(YOU) + r"\b(?: +[^ ]+){0,4}? +" + f"(?:{'|'.join(every)})"),
+        "capitals": count(text, r"\b[A-Z]{3,}\b"),
+        "marks": F.length(text) - F.length(F.translate(text, "!?", "")),
+        "disguised": count(text, r"[@$*013457]+(?<=[A-Za-z][@$*013457]{1,9})[A-Za-z]"),
+    }
+    words = F.greatest(count(text, WORD), F.lit(1))
+    rates = {name: found / words for name, found in counts.items()}
+    return rates | {"n_words": F.log(words), "insult_count": total.cast("double")}
 
 
 @dataclass
 class ToxicityModel:
-    """Boosted trees and the calibration of their scores."""
+    """Learned word stems, boosted trees over the features, and the calibration of scores."""
 
+    stems: list[str]
     trees: GBTClassificationModel
     calibration: IsotonicRegressionModel
 
 
-def _assembled(docs: DataFrame, *keep: str) -> DataFrame:
+def _assembled(docs: DataFrame, stems: list[str], *keep: str) -> DataFrame:
     rows = docs.withColumn("text", whole_text(F.col("text"))).select(*keep, *(
-        column.alias(name) for name, column in features(F.col("text")).items()
+        column.alias(name) for name, column in features(F.col("text"), stems).items()
     ))
     return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows).select(*keep, "features")
 
@@ -77,8 +129,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, rows: int = 6000, seed: i
     checkpoint_dir(docs.sparkSession)
     sample = labelled_sample(docs, labels, "toxic", rows, seed).withColumn(
         "part", (F.pmod(F.xxhash64("text"), F.lit(3)) == 0).cast("int")
-    )
-    sample = _assembled(sample, "label", "part").coalesce(4).checkpoint()
+    ).checkpoint()
+    stems = learn_stems(sample.filter("part = 0"))
+    sample = _assembled(sample, stems, "label", "part").checkpoint()
     if sample.select("part", "label").distinct().count() < 4:
         return None
     trees = GBTClassifier(
@@ -86,7 +139,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, rows: int = 6000, seed: i
     ).fit(sample.filter("part = 0"))
     held = _raw(trees, sample.filter("part = 1")).select("raw", F.col("label").cast("double"))
     calibration = IsotonicRegression(featuresCol="raw", labelCol="label", predictionCol="score").fit(held)
-    return ToxicityModel(trees, calibration)
+    return ToxicityModel(stems, trees, calibration)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
@@ -99,5 +152,6 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("long"), "text")
     if model is None:
         return rows.select("doc_id", F.lit(0.0).alias("score"))
-    scored = model.calibration.transform(_raw(model.trees, _assembled(rows, "doc_id")).select("doc_id", "raw"))
+    raw = _raw(model.trees, _assembled(rows, model.stems, "doc_id")).select("doc_id", "raw")
+    scored = model.calibration.transform(raw)
     return scored.select("doc_id", F.greatest(F.lit(0.0), F.least(F.lit(1.0), "score")).alias("score"))
