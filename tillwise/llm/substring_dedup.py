@@ -2,10 +2,11 @@
 
 A passage repeats if some window of consecutive words does. Comparing every window exactly
 would move several times the corpus, so a count-min sketch goes first. Each task counts its
-windows in two rows of cells; the merged rows can only overestimate a count, so a window whose
-count is below two in either row occurs once and is dropped without loss. Only the others are
-grouped exactly, by digest. The sketch's size is bounded: on more data than it suits, more
-windows pass, and the result stays the same.
+windows in the cells of one very wide row and sends the cells it hit; the merged counts can
+only be too high, so a window whose cell counts below two occurs once and is dropped without
+loss. Only the others are grouped exactly, by digest. (Tasks send few of the many cells, so one
+wide row moves half of what two narrow ones would, and mistakes fewer windows.) The sketch's
+size is bounded: on more data than it suits, more windows pass, and the result stays the same.
 """
 
 from __future__ import annotations
@@ -20,33 +21,27 @@ from pyspark.sql import functions as F
 from tillwise.llm.text import whole_text
 from tillwise.llm.windows import stretches
 
-ROWS = 2
-SLICE_BITS = 22
-# Two rows of repeated-cell flags take 128 MB at most.
-MIN_CELL_BITS, MAX_CELL_BITS = SLICE_BITS, 29
+SLICE_BITS, MAX_CELL_BITS = 22, 32
+# The merged row is handed to all tasks as one flag for up to eight cells: 64 MB at most.
+MAX_FLAG_BITS = 29
 WINDOWS_AT_ONCE = 4_000_000
 _LAST = (1 << 63) - 1  # stands for a null doc_id: after all others
 
 
-def _cells(hashes: np.ndarray, row: int, bits: int) -> np.ndarray:
-    """Cell of each window in a row: other bits of the hash for each row."""
-    return (hashes >> np.uint64(64 - bits if row else 0)).astype(np.uint32) & np.uint32((1 << bits) - 1)
+def _cells(hashes: np.ndarray, bits: int) -> np.ndarray:
+    """The cell of each window in a row of 2**bits cells."""
+    return (hashes >> np.uint64(64 - bits)).astype(np.uint32)
 
 
 def _sketch(hashes: np.ndarray, bits: int) -> Iterator[tuple[int, int, int, bytes]]:
-    """The counts of one task: for each slice of a row the cells it hit once, and more often."""
-    for row in range(ROWS):
-        cells = np.sort(_cells(hashes, row, bits))
-        new = np.r_[True, cells[1:] != cells[:-1]]
-        often = np.unique(cells[~new])
-        for more, hit in ((0, cells[new]), (1, often)):
-            number = hit >> np.uint32(SLICE_BITS)
-            starts = np.flatnonzero(np.r_[len(hit) > 0, number[1:] != number[:-1]]) if len(hit) else []
-            for part in np.split(hit, starts[1:]) if len(hit) else ():
-                within = part & np.uint32((1 << SLICE_BITS) - 1)
-                steps = np.diff(within, prepend=np.uint32(0))
-                at = (row << (bits - SLICE_BITS)) + int(part[0] >> SLICE_BITS)
-                yield at, more, len(part), pa.compress(steps, "zstd", asbytes=True)
+    """The counts of one task: for each slice of the row the cells it hit, then those hit again."""
+    cells = np.sort(_cells(hashes, bits))
+    new = np.r_[True, cells[1:] != cells[:-1]]
+    for again, hit in ((0, cells[new]), (1, np.unique(cells[~new]))):
+        number = hit >> np.uint32(SLICE_BITS)
+        for part in np.split(hit, np.flatnonzero(number[1:] != number[:-1]) + 1) if len(hit) else ():
+            steps = np.diff(part & np.uint32((1 << SLICE_BITS) - 1), prepend=np.uint32(0))
+            yield int(part[0] >> SLICE_BITS), again, len(part), pa.compress(steps, "zstd", asbytes=True)
 
 
 def _hashed(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[np.ndarray]:
@@ -65,7 +60,8 @@ def _hashed(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[np.ndarr
 
 
 def repeated_cells(docs: DataFrame, length: int, bits: int) -> np.ndarray:
-    """Flags of the cells that count two windows or more, for each row of the merged sketch."""
+    """Bit flags, in order, of the cells of the merged sketch that count two windows or more."""
+    shared = 1 << max(bits - MAX_FLAG_BITS, 0)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for hashes in _hashed(batches, length):
@@ -73,37 +69,37 @@ def repeated_cells(docs: DataFrame, length: int, bits: int) -> np.ndarray:
             kinds = (pa.int32(), pa.int32(), pa.int32(), pa.binary())
             yield pa.record_batch(
                 [pa.array(p, k) for p, k in zip(parts, kinds, strict=True)],
-                names=["slice", "more", "n", "steps"],
+                names=["slice", "again", "n", "steps"],
             )
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, once, twice = None, None, None
 
         def close() -> pa.RecordBatch:
-            flags = np.packbits(twice, bitorder="little").tobytes()
+            flags = np.packbits(twice.reshape(-1, shared).any(1), bitorder="little").tobytes()
             return pa.record_batch([pa.array([now], pa.int32()), pa.array([flags])], names=["slice", "flags"])
 
         for batch in batches:
-            for at, more, n, steps in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for at, again, n, steps in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if at != now:
                     if now is not None:
                         yield close()
                     now, once, twice = at, *np.zeros((2, 1 << SLICE_BITS), bool)
                 cells = np.cumsum(np.frombuffer(pa.decompress(steps, 4 * n, "zstd"), np.uint32))
-                twice[cells] |= True if more else once[cells]
+                twice[cells] |= True if again else once[cells]
                 once[cells] = True
         if now is not None:
             yield close()
 
-    sketches = docs.select("text").mapInArrow(count, "slice int, more int, n int, steps binary")
+    sketches = docs.select("text").mapInArrow(count, "slice int, again int, n int, steps binary")
     merged = (
         sketches.repartition("slice").sortWithinPartitions("slice")
         .mapInArrow(merge, "slice int, flags binary")
     )
-    flags = np.zeros((ROWS << (bits - SLICE_BITS), 1 << (SLICE_BITS - 3)), np.uint8)
+    flags = np.zeros((1 << (bits - SLICE_BITS), (1 << (SLICE_BITS - 3)) // shared), np.uint8)
     for row in merged.toLocalIterator():  # one slice at a time; the whole is bounded
         flags[row["slice"]] = np.frombuffer(row["flags"], np.uint8)
-    return flags.reshape(ROWS, -1)
+    return flags.reshape(-1)
 
 
 def _suspects(docs: DataFrame, length: int, bits: int, flags: np.ndarray) -> DataFrame:
@@ -150,12 +146,9 @@ def _suspects(docs: DataFrame, length: int, bits: int, flags: np.ndarray) -> Dat
             ids, marks = batch.column(1).to_pylist(), batch.column(2).to_pylist()
             for text, doc, mark in zip(batch.column(0), ids, marks, strict=True):
                 for stretch in stretches(text.as_py(), length):
-                    hashes = stretch.hashes()
-                    chosen = np.arange(len(hashes))
-                    for row in range(ROWS):
-                        cells = _cells(hashes[chosen], row, bits)
-                        flag = repeated[row][cells >> np.uint32(3)] >> (cells & np.uint32(7)).astype(np.uint8)
-                        chosen = chosen[(flag & 1).astype(bool)]
+                    flag = _cells(stretch.hashes(), bits) >> np.uint32(max(bits - MAX_FLAG_BITS, 0))
+                    bit = repeated[flag >> np.uint32(3)] >> (flag & np.uint32(7)).astype(np.uint8)
+                    chosen = np.flatnonzero(bit & np.uint8(1))
                     if len(chosen):
                         held.append((doc, mark, chosen + stretch.first, stretch.digests(chosen)))
                         size += len(chosen)
@@ -184,7 +177,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 13) -> DataFrame:
         F.col("doc_id").cast("long"), whole_text(F.col("text")).alias("text"),
     ).withColumns({"doc": F.coalesce("doc_id", F.lit(_LAST)), "mark": F.xxhash64("text")})
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits = min(max((n_bytes // 2).bit_length(), MIN_CELL_BITS), MAX_CELL_BITS)
+    bits = min(max((4 * n_bytes).bit_length(), SLICE_BITS), MAX_CELL_BITS)  # some 30 cells a window
     suspects = _suspects(texts, length, bits, repeated_cells(texts, length, bits))
     earliest = F.min("doc").over(Window.partitionBy("key_a", "key_b"))
     removed = (
