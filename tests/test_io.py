@@ -86,3 +86,11 @@ def test_single_file_rewrite_replaces_the_old_file(spark, workdir):
     with open(path) as f:
         assert f.read().split() == ["ID", "0", "1", "2"]
     assert [n for n in os.listdir(workdir) if "staging" in n] == []
+
+
+def test_inferred_csv_keeps_doubled_quotes(spark, workdir):
+    with open(f"{workdir}/q.csv", "w") as file:
+        file.write('id,name\n1,"say ""hi"", ok"\n')
+    from tillwise.sources.files import scan_csv_inferred
+
+    assert [tuple(r) for r in scan_csv_inferred(spark, f"{workdir}/q.csv").collect()] == [(1, 'say "hi", ok')]

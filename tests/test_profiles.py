@@ -31,3 +31,12 @@ def test_approx_quartiles_are_member_values_within_rank_error(spark):
         for q, got in ((0.25, r.lower_quartile), (0.5, r.median), (0.75, r.upper_quartile)):
             ranks = [i + 1 for i, v in enumerate(vals) if v == got]
             assert ranks and min(abs(k - q * n) for k in ranks) <= e * n + 1
+
+
+def test_means_are_not_rounded(spark):
+    from tillwise.operators import profiles
+
+    members = spark.createDataFrame([(1, 0, 1.0), (2, 0, 1.0), (3, 0, 2.0)], "id long, segment int, x double")
+    for stats in (profiles.segment_statistics, profiles.approx_segment_statistics):
+        assert abs(stats(members, "id", ["x"]).first()["mean"] - 4 / 3) < 1e-12
+    assert abs(profiles.typical_item(members, ["x"]).first()["x"] - 4 / 3) < 1e-12

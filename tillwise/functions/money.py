@@ -23,4 +23,4 @@ def exact_sum(col: Column | str) -> Column:
 def exact_mean(col: Column | str) -> Column:
     """Mean of the non-null values, computed from an exact sum; null when there are none."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.try_divide(F.sum(c.cast(MONEY_DECIMAL)), F.count(c)).cast("double")
+    return F.try_divide(F.sum(c.cast(MONEY_DECIMAL)).cast("double"), F.count(c))

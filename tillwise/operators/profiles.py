@@ -36,7 +36,7 @@ def _moments(values: DataFrame) -> DataFrame:
     v = F.col("value")
     return values.groupBy("segment", "feature").agg(
         F.count(F.lit(1)).alias("count"),
-        (F.sum(v.cast(MONEY_DECIMAL)) / F.count(F.lit(1))).cast("double").alias("mean"),
+        (F.sum(v.cast(MONEY_DECIMAL)).cast("double") / F.count(F.lit(1))).alias("mean"),
         F.stddev_samp(v).alias("std_dev"),
         F.min(v).alias("min"),
         F.max(v).alias("max"),
@@ -66,7 +66,7 @@ def approx_segment_statistics(segmented: DataFrame, id_col: str, features: list[
     v = F.col("value")
     stats = values.groupBy("segment", "feature").agg(
         F.count(F.lit(1)).alias("count"),
-        (F.sum(v.cast(MONEY_DECIMAL)) / F.count(F.lit(1))).cast("double").alias("mean"),
+        (F.sum(v.cast(MONEY_DECIMAL)).cast("double") / F.count(F.lit(1))).alias("mean"),
         F.stddev_samp(v).alias("std_dev"),
         F.min(v).alias("min"),
         F.max(v).alias("max"),
@@ -82,8 +82,8 @@ def approx_segment_statistics(segmented: DataFrame, id_col: str, features: list[
 def typical_item(segmented: DataFrame, features: list[str]) -> DataFrame:
     """Per segment, the mean of each feature (missing values as 0)."""
     return segmented.groupBy("segment").agg(*[
-        (F.sum(F.coalesce(F.col(f).cast("double"), F.lit(0.0)).cast(MONEY_DECIMAL)) / F.count(F.lit(1)))
-        .cast("double").alias(f)
+        (F.sum(F.coalesce(F.col(f).cast("double"), F.lit(0.0)).cast(MONEY_DECIMAL)).cast("double")
+         / F.count(F.lit(1))).alias(f)
         for f in features
     ]).withColumn("segment", F.col("segment").cast("int"))
 

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from tillwise.functions import sanitize_text as clean
 from tillwise.operators.joins import salted_lookup
-from tillwise.plans.pos import extract_articles
+from tillwise.plans.pos import article_rows
 from tillwise.schemas import PURCHASES
 from tillwise.session import scratch_path
 from tillwise.sinks.files import read_csv_file, sink_csv as write_and_count, write_single_csv
@@ -122,7 +122,7 @@ def sink_csv(spark: SparkSession, folder: str, path: str | None = None) -> DataF
 def sink_extract_csv(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Write the articles extract as one standard CSV file and read it back."""
     path = path or scratch_path(spark, "extract") + "-articles.csv"
-    write_single_csv(extract_articles(spark, folder), path)
+    write_single_csv(article_rows(spark, folder), path)
     schema = T.StructType([T.StructField(c, T.StringType()) for c in ("ID", "DESCRIPTION", "CATEGORY")])
     return read_csv_file(spark, path, schema)
 

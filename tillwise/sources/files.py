@@ -19,7 +19,7 @@ FORMATS_BY_SUFFIX = {".csv": "csv", ".json": "json", ".jsonl": "json", ".parquet
 
 def scan_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Comma-separated text with a header; column types inferred from the data (one extra pass)."""
-    return spark.read.csv(path, header=True, inferSchema=True)
+    return spark.read.csv(path, header=True, inferSchema=True, escape='"')
 
 
 def scan_csv_typed(spark: SparkSession, path: str, schema: T.StructType, mode: str = "permissive") -> DataFrame:
