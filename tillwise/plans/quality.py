@@ -60,25 +60,32 @@ REFERENCES = [
 ]
 
 
-def reference_check(referring: DataFrame, column: str, referenced: DataFrame, key: str) -> tuple[DataFrame, dict]:
+# One row of these may be named by a tenth of all referring rows.
+HOT_TABLES = {"products", "product_list"}
+
+
+def reference_check(referring: DataFrame, column: str, referenced: DataFrame, key: str,
+                    hot_keys: bool = False) -> tuple[DataFrame, Observation, Observation]:
     """Orphan rows of a reference, and an observation of (row_count, nulls, orphans) over all rows.
 
     The referenced keys are deduplicated before the left join, so a referring
-    row matches at most once; the join is salted, so a hot referring key (a
-    product on most baskets) is spread over many tasks. The counts are
-    gathered while the orphans are written, in the same pass.
+    row matches at most once. Null keys are counted but never joined. With
+    ``hot_keys`` (a product on most baskets) the join is salted, which repeats
+    the referenced keys; without, each side moves once. The counts are gathered
+    while the orphans are written, in the same pass.
     """
     keys = referenced.select(F.col(key).alias("_key")).distinct().withColumn("_found", F.lit(True))
-    flagged = salted_lookup(referring, keys, column, "_key")
-    orphan = F.col(column).isNotNull() & F.col("_found").isNull()
-    obs = Observation(f"references-{uuid.uuid4().hex}")
-    observed = flagged.observe(
-        obs,
-        F.count(F.lit(1)).alias("row_count"),
-        F.count(F.when(F.col(column).isNull(), 1)).alias("nulls"),
-        F.count(F.when(orphan, 1)).alias("orphans"),
-    )
-    return observed.where(orphan).drop("_found"), obs
+    read = Observation(f"references-{uuid.uuid4().hex}")
+    keyed = referring.observe(
+        read, F.count(F.lit(1)).alias("row_count"), F.count(F.when(F.col(column).isNull(), 1)).alias("nulls")
+    ).where(F.col(column).isNotNull())
+    if hot_keys:
+        flagged = salted_lookup(keyed, keys, column, "_key")
+    else:
+        flagged = keyed.join(keys, keyed[column] == keys["_key"], "left").drop("_key")
+    orphans = flagged.where(F.col("_found").isNull()).drop("_found")
+    missing = Observation(f"orphans-{uuid.uuid4().hex}")
+    return orphans.observe(missing, F.count(F.lit(1)).alias("orphans")), read, missing
 
 
 COUNTS_SCHEMA = T.StructType([
@@ -95,9 +102,11 @@ def check_references(spark: SparkSession, folder: str, quarantine_dir: str | Non
 
     def run(ref):
         name, src, col, dst, key = ref
-        orphans, obs = reference_check(read_table(spark, folder, src), col, read_table(spark, folder, dst), key)
+        orphans, read, missing = reference_check(
+            read_table(spark, folder, src), col, read_table(spark, folder, dst), key, hot_keys=dst in HOT_TABLES
+        )
         orphans.write.mode("overwrite").parquet(os.path.join(quarantine_dir, f"{src}.{col}"))
-        got = obs.get
+        got = read.get | missing.get
         return name, int(got["row_count"]), int(got["nulls"]), int(got["orphans"])
 
     # The checks are independent jobs; submitting them together keeps every core busy.

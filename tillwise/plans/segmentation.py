@@ -143,7 +143,17 @@ def wssse(spark: SparkSession, folder: str, as_of: Day = None) -> DataFrame:
     return C.wssse(_fixed_weighted(_fixed(spark, folder, as_of)))
 
 
-def segmentation_report(spark: SparkSession, folder: str, as_of: Day = None) -> DataFrame:
+def segmentation_report(spark: SparkSession, folder: str, as_of: Day = None,
+                        output_dir: str | None = None) -> DataFrame:
+    """Write the fixed segmentation's report as one JSON document with its provenance, and return
+    it flattened: sizes, statistics, typical values, silhouette and WSSSE."""
+    output_dir = output_dir or scratch_path(spark, "segmentation-report")
+    write_provenance(spark, os.path.join(output_dir, "provenance"), "segmentation", ["baskets"],
+                     SEGMENTATION_PARAMS)
+    return sink_segmentation_json(spark, folder, as_of, os.path.join(output_dir, "report.json"))
+
+
+def fixed_report(spark: SparkSession, folder: str, as_of: Day = None) -> DataFrame:
     """Sizes, statistics, typical values, silhouette and WSSSE of the fixed segmentation."""
     fixed = _fixed(spark, folder, as_of)
     weighted = _fixed_weighted(fixed).persist()
@@ -219,7 +229,7 @@ def sink_segmentation_json(spark: SparkSession, folder: str, as_of: Day = None,
                            path: str | None = None) -> DataFrame:
     """Write the fixed segmentation's report as one JSON document and read it back flattened."""
     path = path or scratch_path(spark, "segmentation") + ".json"
-    doc = report_document(segmentation_report(spark, folder, as_of), ["baskets"], SEGMENTATION_PARAMS)
+    doc = report_document(fixed_report(spark, folder, as_of), ["baskets"], SEGMENTATION_PARAMS)
     write_json_document(doc, path)
     return read_report_document(spark, path)
 
