@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.text import whole_text
+from tillwise.session import checkpoint_dir
 
 ASSIGNMENT = (
     r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -87,13 +88,14 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     none; repeated rows get equal spans; a null doc_id stays null; an empty table gives no rows;
     other columns are ignored.
     """
+    checkpoint_dir(docs.sparkSession)
     text = F.translate(whole_text(F.col("text")), _MARK, _OTHER)
     clean = docs.select(F.col("doc_id").cast("long"), text.alias("text"))
     rows = clean.select(
         "doc_id", F.xxhash64("doc_id", "text").alias("mark_a"), F.crc32(F.col("text").cast("binary")).alias("mark_b"),
         F.array_sort(F.concat(*(spans_of(F.col("text"), k, p) for k, p in STRONG.items()))).alias("strong"),
         F.concat(*(spans_of(F.col("text"), k, p) for k, p in WEAK.items())).alias("weak"),
-    )
+    ).checkpoint()  # spans are small beside the texts, which are searched only once
     linked = _completed(rows)
     return rows.join(linked, ["mark_a", "mark_b"], "left").select(
         "doc_id", "strong", F.array_sort(F.coalesce("linked", F.slice("strong", 1, 0))).alias("linked")
