@@ -4,6 +4,8 @@ import json
 import os
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from tillwise.operators import rfm as R
 from tillwise.operators import segmentation as S
@@ -28,11 +30,34 @@ def test_kmeans_segments_and_centres_agree(spark, small):
     _nearest_ok([(points[r.clientId], r.segment) for r in seg], ordered)
 
 
-def test_mllib_trainer_gives_a_valid_clustering(spark, small):
-    feats = R.filled(segmentation.client_rfm(spark, small, "2025-01-01"))
-    result = S.kmeans_segmentation(feats, "clientId", list(R.FEATURES), 4, trainer="mllib")
-    rows = result.segmented.collect()
-    _nearest_ok([([r.b0, r.b1, r.b2], r.segment) for r in rows], result.centres)
+def test_centres_do_not_depend_on_how_the_baskets_are_stored(spark, small, workdir):
+    baskets = spark.read.parquet(f"{small}/baskets.parquet")
+    found = []
+    for files in (1, 7, 16):
+        folder = os.path.join(workdir, str(files))
+        baskets.orderBy(F.xxhash64(F.lit(files), "id")).repartition(files).write.parquet(f"{folder}/baskets.parquet")
+        feats = R.filled(segmentation.client_rfm(spark, folder, "2025-01-01"))
+        result = S.kmeans_segmentation(feats, "clientId", list(R.FEATURES), 4)
+        found.append(result.centres)
+        rows = result.segmented.collect()
+        _nearest_ok([([r.b0, r.b1, r.b2], r.segment) for r in rows], result.centres)
+    assert found[0] == found[1] == found[2] and len(found[0]) == 4
+
+
+@pytest.mark.parametrize("width", [2, 4])
+def test_any_number_of_features_is_clustered(spark, workdir, width):
+    # Two groups of clients that only the last feature tells apart.
+    names = [f"f{i}" for i in range(width)]
+    rows = [(i, *[float(i % 10)] * (width - 1), float(i % 2) * 100 + i % 5) for i in range(200)]
+    features = spark.createDataFrame(rows, f"clientId long, {', '.join(f'{n} double' for n in names)}")
+    table, k = S.select_k(features, "clientId", names, ks=[4, 3])
+    assert k in (3, 4) and all(-1 <= row.silhouette <= 1 for row in table.collect())
+    result = S.kmeans_segmentation(features, "clientId", names, 4)
+    assert [len(centre) for centre in result.centres] == [width] * 4
+    assigned = segmentation.segment_entities(spark, features, "clientId", names, workdir, ["made"], {}, ks=[4])
+    assert assigned.select("segment").distinct().count() == 4
+    with open(os.path.join(workdir, "segmentation.json")) as f:
+        assert len(json.loads(f.read())["segments"]) == 4
 
 
 def test_segment_customers_writes_ordered_assignments_and_report(spark, small, workdir):
@@ -53,8 +78,6 @@ def test_segment_customers_writes_ordered_assignments_and_report(spark, small, w
 
 
 def test_output_path_equal_to_input_is_refused(spark, small):
-    import pytest
-
     with pytest.raises(ValueError):
         segmentation.segment_customers(spark, small, output_dir=os.path.join(small, "baskets.parquet"))
 

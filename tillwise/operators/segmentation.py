@@ -1,6 +1,6 @@
 """Segmentation pipeline over any per-entity numeric features.
 
-Features are cut into exact deciles, the bucket triples are clustered with
+Features, however many, are cut into exact deciles, the bucket points are clustered with
 K-Means on weighted distinct points, and k is chosen by cross-validated
 silhouette with the bucket limits refitted inside each fold. RFM is the
 default feature builder; any other (entity id, numeric features) table plugs in.
@@ -8,7 +8,9 @@ default feature builder; any other (entity id, numeric features) table plugs in.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +22,8 @@ DEFAULT_KS = (10, 9, 8, 7, 6, 5, 4, 3)
 KMEANS_SEED = 1
 MAX_ITER = 20
 TOLERANCE = 1e-4
+# Models of the k search that train at the same time.
+FITS_AT_ONCE = 8
 
 
 def fold_of(id_col: str, seed: int, folds: int) -> Column:
@@ -52,12 +56,10 @@ def select_k(
     For each held-out fold h, the bucket limits and a K-Means model are fitted
     on the other folds' clients, the held-out clients are bucketed and assigned
     with them, and their silhouette is taken. The highest mean wins; ties go to
-    the larger k. Every (fold, k) model trains as its own task of one job.
+    the larger k. The models train side by side.
     """
     spark = features.sparkSession
-    if len(feature_cols) != 3:
-        raise ValueError("the segmentation clusters exactly three features")
-    ks = list(ks)
+    coords = C.coordinates(len(feature_cols))
     fold = fold_of(id_col, seed, folds)
     with_fold = features.select(id_col, *feature_cols, fold.alias("_fold")).persist()
     # Each client trains the models of every fold it is not held out of.
@@ -73,21 +75,26 @@ def select_k(
             for i, f in enumerate(feature_cols)
         ], F.col(key).alias("_h"))
 
-    train_points = C.weighted_points(points(train, "_h"), ["_h"])
-    test_points = C.weighted_points(points(with_fold, "_fold"), ["_h"])
-    models = C.kmeans_by_group(train_points, ["_h"], ks, kmeans_seed, max_iter, tol).persist()
-    centre_table = models.groupBy("_h", "k").agg(F.collect_list(F.struct(
-        F.col("segment").alias("i"), F.array("c0", "c1", "c2").alias("c")
-    )).alias("_centres"))
-    coords = [F.col(c) for c in C.COORDS]
+    train_points = C.weighted_points(points(train, "_h"), ["_h"], coords).persist()
+    test_points = C.weighted_points(points(with_fold, "_fold"), ["_h"], coords)
+    ordered = {h: C.in_fixed_order(train_points.where(F.col("_h") == h), coords).persist() for h in hs}
+
+    def fit(model: tuple[int, int]) -> tuple:
+        h, k = model
+        centres = C.fit_kmeans(ordered[h], k, kmeans_seed, max_iter, tol)
+        return h, k, list(enumerate(centres))
+
+    with ThreadPoolExecutor(max_workers=FITS_AT_ONCE) as pool:
+        models = list(pool.map(fit, product(hs, ks)))
+    centre_table = spark.createDataFrame(models, "_h int, k int, _centres array<struct<i:int,c:array<double>>>")
     dist = F.transform("_centres", lambda e: F.struct(
-        sum(((x - e["c"][j]) * (x - e["c"][j]) for j, x in enumerate(coords)), F.lit(0.0)).alias("d"),
+        sum(((F.col(x) - e["c"][j]) * (F.col(x) - e["c"][j]) for j, x in enumerate(coords)), F.lit(0.0)).alias("d"),
         e["i"].alias("i"),
     ))
     assigned = test_points.join(F.broadcast(centre_table), "_h").withColumn(
         "segment", F.array_min(dist)["i"]
     ).drop("_centres").persist()
-    per_fold = C.silhouette_by(assigned, ["_h", "k"])
+    per_fold = C.silhouette_by(assigned, ["_h", "k"], coords)
     mean = per_fold.groupBy("k").agg(F.avg("silhouette").alias("silhouette"))
     best = Window.orderBy(F.desc_nulls_last("silhouette"), F.desc("k"))
     table = mean.withColumn("chosen", F.row_number().over(best) == 1).select(
@@ -96,7 +103,7 @@ def select_k(
     rows = table.collect()
     table = spark.createDataFrame(rows, table.schema)
     chosen = next(r["k"] for r in rows if r["chosen"])
-    for df in (assigned, models, with_fold):
+    for df in (assigned, *ordered.values(), train_points, with_fold):
         df.unpersist()
     return table, chosen
 
@@ -110,6 +117,7 @@ class Segmentation:
     weighted: DataFrame
     centres: list[list[float]]
     k: int
+    coords: tuple[str, ...]
 
 
 def kmeans_segmentation(
@@ -120,13 +128,10 @@ def kmeans_segmentation(
     kmeans_seed: int = KMEANS_SEED,
     max_iter: int = MAX_ITER,
     tol: float = TOLERANCE,
-    trainer: str = "grouped",
     splits: dict | None = None,
 ) -> Segmentation:
     """Deciles over all entities, K-Means on the weighted points, nearest-centre assignment.
 
-    ``trainer`` 'grouped' fits in one grouped-map task (k-means++ start);
-    'mllib' uses Spark MLlib's KMeans (k-means|| start) on the same points.
     ``splits`` may carry decile limits already computed over all entities.
     """
     splits = splits if splits is not None else decile_splits(features, id_col, feature_cols)
@@ -135,17 +140,16 @@ def kmeans_segmentation(
         *[bucket(F.col(f).cast("double"), splits.get((f,), [])).cast("double").alias(f"b{i}")
           for i, f in enumerate(feature_cols)],
     )
-    weighted = C.weighted_points(points).persist()
-    if trainer == "mllib":
-        centres = C.fit_kmeans(weighted.coalesce(1), k, kmeans_seed, max_iter, tol)
-    else:
-        fitted = C.kmeans_by_group(weighted, [], [k], kmeans_seed, max_iter, tol).orderBy("segment").collect()
-        centres = [[r.c0, r.c1, r.c2] for r in fitted]
-    nearest = C.nearest_centre([F.col(c) for c in C.COORDS], centres)
+    coords = C.coordinates(len(feature_cols))
+    weighted = C.weighted_points(points, coords=coords).persist()
+    ordered = C.in_fixed_order(weighted, coords).persist()
+    centres = C.fit_kmeans(ordered, k, kmeans_seed, max_iter, tol)
+    ordered.unpersist()
+    nearest = C.nearest_centre([F.col(c) for c in coords], centres)
     segmented = points.withColumn("segment", nearest)
     weighted_segments = weighted.withColumn("segment", nearest)
     assignments = segmented.select(id_col, "segment")
-    return Segmentation(assignments, segmented, weighted_segments, centres, k)
+    return Segmentation(assignments, segmented, weighted_segments, centres, k, coords)
 
 
 def bucketed_points(features: DataFrame, id_col: str, feature_cols: list[str]) -> DataFrame:

@@ -309,7 +309,7 @@ def segment_entities(
     # The segmented table already holds the features beside each segment: no join back.
     profiled = seg.segmented if raw is None else raw.join(assignments, id_col)
     report = P.segmentation_report(profiled, id_col, feature_cols,
-                                   C.silhouette(seg.weighted), C.wssse(seg.weighted))
+                                   C.silhouette(seg.weighted, seg.coords), C.wssse(seg.weighted, coords=seg.coords))
     writes = [
         lambda: write_sorted_csv(assignments, os.path.join(output_dir, "assignments"), ["segment", id_col]),
         lambda: write_json_document(report_document(report, dataset_ids, params),
