@@ -24,6 +24,8 @@ LEAST_SPREAD = {"length": 0.3, "word_length": 0.06, "symbols": 0.06, "repeats":
 PAIRS = list(combinations_with_replacement(LEAST_SPREAD, 2))
 CORE_SHARE = 0.75
 REJECTED_TAIL = 1e-7
+# Tasks over which the documents of one stratum are spread when they meet its estimates.
+SALTS = 64
 
 
 def document_statistics(docs: DataFrame) -> DataFrame:
@@ -91,9 +93,15 @@ def quantiles(rows: DataFrame, value: str, step: float, shares: list[float]) ->
     ))
 
 
+def _beside(rows: DataFrame, estimates: DataFrame, how: str) -> DataFrame:
+    """Join ``rows`` with their stratum's one row of ``estimates``, a large stratum in many tasks."""
+    spread = estimates.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return rows.join(spread, ["stratum", "salt"], how)
+
+
 def _distance(rows: DataFrame, centre: DataFrame) -> DataFrame:
     """Add ``distance``, squared, from the stratum's means and covariances (by Cholesky)."""
-    joined = rows.join(centre, "stratum", "left")
+    joined = _beside(rows, centre, "left")
     names, root, solved = list(LEAST_SPREAD), {}, {}
     for i, a in enumerate(names):
         for b in names[: i + 1]:
@@ -127,7 +135,7 @@ def covariance_core(vectors: DataFrame, rounds: int = 4) -> DataFrame:
     for _ in range(rounds):
         near = _distance(vectors, centre).withColumn("log_distance", F.log1p("distance"))
         limit = quantiles(near, "log_distance", 0.01, [CORE_SHARE])
-        core = near.join(limit, "stratum").filter(F.col("log_distance") <= F.col("q0") + 0.005)
+        core = _beside(near, limit, "inner").filter(F.col("log_distance") <= F.col("q0") + 0.005)
         centre = core.groupBy("stratum").agg(
             *(F.avg(name).alias(f"mean_{name}") for name in LEAST_SPREAD),
             *((F.covar_pop(a, b) * widen + (floor[a] if a == b else 0.0)).alias(f"cov_{a}_{b}") for a, b in PAIRS),
@@ -152,8 +160,9 @@ def judge_quality(docs: DataFrame, min_words: int = 50, max_repeated: float = 0.
         F.log((F.col("word_chars") + 1) / (words + 1)).alias("word_length"),
         F.sqrt(F.col("n_symbols") / (F.col("word_chars") + 1)).alias("symbols"),
         F.sqrt(F.col("n_repeat_words") / (words + 1)).alias("repeats"),
+        (F.monotonically_increasing_id() % SALTS).cast("int").alias("salt"),
     ).checkpoint()
-    centre = covariance_core(rows.filter("NOT base_failed").select("stratum", *LEAST_SPREAD))
+    centre = covariance_core(rows.filter("NOT base_failed").select("stratum", "salt", *LEAST_SPREAD))
     usual = F.coalesce(F.col("distance") <= _above(REJECTED_TAIL), F.lit(True))
     return _distance(rows, centre).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
