@@ -3,7 +3,7 @@
 Some secrets show by their own form: assignments to a password or token, access key ids, long
 hexadecimal strings. Others are weak: a random-looking key, a user name or an address says
 little alone, but together they are a login. Weak parts are reported only if a part that
-completes them stands within the same scope of characters, found by an interval join.
+completes them begins or ends within a scope of characters of them, found by an interval join.
 """
 
 from __future__ import annotations
@@ -64,18 +64,21 @@ def _completed(rows: DataFrame) -> DataFrame:
     parts = rows.filter(F.size("weak") > 0).select("mark_a", "mark_b", F.explode(F.concat("strong", "weak")).alias("span"))
     parts = parts.distinct()
     needs = F.create_map(*(F.lit(x) for kind, by in COMPLETED_BY.items() for x in (kind, ",".join(by))))
+
+    def scopes(beside: int) -> Column:
+        first, last = (F.floor(F.col(f"span.{edge}") / SCOPE_CHARS) for edge in ("start", "end"))
+        return F.explode(F.sequence(first - beside, last + beside)).alias("scope")
+
     weak = parts.filter(F.col("span.kind").isin(*WEAK)).select(
-        "mark_a", "mark_b", F.floor(F.col("span.start") / SCOPE_CHARS).alias("scope"), "span",
-        F.explode(F.split(needs[F.col("span.kind")], ",")).alias("kind"),
-    )
-    # Each part is known in its own scope and the two beside it, so near pairs always meet.
-    around = F.explode(F.array(*map(F.lit, (-1, 0, 1))))
+        "mark_a", "mark_b", "span", F.explode(F.split(needs[F.col("span.kind")], ",")).alias("kind")
+    ).select("*", scopes(0))
+    # Each part is known in every scope it touches and the two beside them, so near pairs always meet.
     near = parts.select(
-        "mark_a", "mark_b", F.col("span.kind").alias("kind"), F.col("span.start").alias("other"), around.alias("shift")
-    ).select("mark_a", "mark_b", "kind", "other", (F.floor(F.col("other") / SCOPE_CHARS) + F.col("shift")).alias("scope"))
+        "mark_a", "mark_b", F.col("span.kind").alias("kind"), F.col("span.start").alias("from"), F.col("span.end").alias("to"), scopes(1)
+    )
     joined = weak.join(near, [
         *(weak[c] == near[c] for c in ("mark_a", "mark_b", "scope", "kind")),
-        F.abs(weak["span.start"] - near["other"]) <= SCOPE_CHARS,
+        near["from"] - weak["span.end"] <= SCOPE_CHARS, weak["span.start"] - near["to"] <= SCOPE_CHARS,
     ], "left_semi")
     return joined.groupBy("mark_a", "mark_b").agg(F.collect_set("span").alias("linked"))
 
