@@ -12,6 +12,7 @@ from tillwise.llm.tokens import WordIds
 TEXTS = [
     None, "", "  ", "It's DON'T 12 ٣٤!!", "a<|endoftext|>b", "é É Å ﬁ İstanbul ΣΑΣ", "x\x1cy\x85z q \x00",
     "👩‍👩‍👧 tab\t\tnew\n\n line", "word " * 3000,
+    "a\u00a0 b", "a \u00a0 b", "a\u3000", "\u2003", "\u2003!\u2003 \u3000x\u00a0\u00a0 9\u2028",
 ]
 
 

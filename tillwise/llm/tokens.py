@@ -52,7 +52,7 @@ class WordIds(dict):
         if steps != ["NFC", "Replace", "Lowercase"] or cuts[0].get("behavior") != "Removed" or not end:
             raise ValueError(f"{path} does not cut texts into lower-case words")
         pattern = cuts[0]["pattern"]["Regex"]
-        self._mark = regex.compile(rf"\s*({pattern})").sub
+        self._parts = regex.compile(pattern).finditer
         self._added = tuple(token["content"] for token in layout["added_tokens"])
         self._encode = tiktoken.Encoding(
             "words", pat_str=f"[^{_END}]+{_END}", special_tokens={},
@@ -78,9 +78,8 @@ class WordIds(dict):
             ids = self._tokenizer.encode(text, add_special_tokens=False).ids
         else:
             lower = text.lower() if text.isascii() else self._tokenizer.normalizer.normalize_str(text)
-            if not lower.isalpha():
-                lower = self._mark(rf"\1{_END}", lower).removesuffix(_END)
-            ids = self._encode(lower + _END)
+            parts = [lower] if lower.isalpha() else [part[0] for part in self._parts(lower)]
+            ids = self._encode("".join(part + _END for part in parts))
         packed = self[word] = array("I", ids).tobytes()
         return packed
 
