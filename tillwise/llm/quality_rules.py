@@ -19,11 +19,13 @@ from tillwise.session import checkpoint_dir
 
 SYMBOLS = "#*$%&|<>"
 # Statistics and the least spread each is given, as many texts have no symbols or repeats:
-# log words, log word length, square roots of the symbol rate and of the repeated share.
-LEAST_SPREAD = {"length": 0.3, "word_length": 0.06, "symbols": 0.06, "repeats": 0.12}
+# log words, log word length, square roots of the symbol rate and of the repeated share. With
+# REJECTED_TAIL they let each statistic reject alone: in a source without any, from some 7% of
+# symbols or 41% of repeated words on.
+LEAST_SPREAD = {"length": 0.3, "word_length": 0.06, "symbols": 0.05, "repeats": 0.12}
 PAIRS = list(combinations_with_replacement(LEAST_SPREAD, 2))
 CORE_SHARE = 0.75
-REJECTED_TAIL = 1e-7
+REJECTED_TAIL = 1e-5
 # Tasks over which the documents of one stratum are spread when they meet its estimates.
 SALTS = 64
 
