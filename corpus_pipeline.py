@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.llm.exact_dedup import drop_exact_copies
@@ -34,11 +34,18 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return drop_exact_copies(docs)
 
 
+def _own_key() -> Column:
+    """Tells documents apart by text, as no two are equal after exact dedup; ids may be null or repeat."""
+    return F.xxhash64("text")
+
+
 def keep_unlike(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, that of the smallest doc_id, of each group of near copies."""
-    copies = near_copies(docs, shingle_words=3, max_bits=2)
-    stay = copies.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_stays"))
-    return docs.join(stay, F.col("doc_id").eqNullSafe(F.col("_stays")), "left_semi")
+    copies = near_copies(docs.withColumn("doc_id", _own_key()), shingle_words=3, max_bits=2)
+    ids = docs.select(_own_key().alias("_key"), F.col("doc_id").alias("_id"))
+    first = F.min(F.struct(F.col("_id").isNull(), "_id", "_key"))["_key"]
+    stay = copies.join(ids, F.col("doc_id") == F.col("_key")).groupBy("component_id").agg(first.alias("_stays"))
+    return docs.join(stay, _own_key() == F.col("_stays"), "left_semi")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
