@@ -18,7 +18,6 @@ from tillwise.llm.packing import pack_documents
 from tillwise.llm.quality_cnn import score_quality, train_quality
 from tillwise.llm.queries import SOURCE_WEIGHTS, held_out
 from tillwise.llm.simhash import near_copies
-from tillwise.llm.text import WORD, words_of
 from tillwise.session import scratch_path
 from tillwise.tables import read_table
 
@@ -49,23 +48,14 @@ def keep_unlike(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix takes them: whole copies, then the first words of one more
-    where a shard's share ends inside a document."""
-    taken = mix_sources(docs, SOURCE_WEIGHTS).groupBy(F.col("doc_id").alias("_mixed")).agg(
-        (F.sum("taken") / F.greatest(F.sum("size"), F.lit(1))).alias("_times")
-    )
-    size = F.regexp_count("text", F.lit(WORD))
-    rows = docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_mixed"))).withColumn("_size", size)
-    left = F.round(F.col("_times") * F.col("_size")) - (F.col("_copy") - 1) * F.col("_size")
-    cut = F.array_join(F.slice(words_of(F.col("text")), 1, F.greatest(left, F.lit(0)).cast("int")), " ")
-    text = F.when(left >= F.col("_size"), F.col("text")).otherwise(cut)
-    return (
-        rows.filter("_times > 0")
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.ceil("_times").cast("int"))))
-        .withColumn("text", text).filter(F.regexp_like("text", F.lit(WORD)))
-        .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-        .select(*docs.columns)
+    """Whole documents, as often as the mix takes them. Where a shard's share ends inside a
+    document, that one is taken whole too, so no text is cut."""
+    taken = mix_sources(docs.withColumn("doc_id", _own_key()), SOURCE_WEIGHTS).filter("taken > 0")
+    times = taken.groupBy(F.col("doc_id").alias("_mixed")).agg(
+        F.ceil(F.sum("taken") / F.sum("size")).cast("int").alias("_times")
     )
+    copies = F.explode(F.sequence(F.lit(1), "_times"))
+    return docs.join(times, _own_key() == F.col("_mixed")).withColumn("_copy", copies).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

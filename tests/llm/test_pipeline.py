@@ -1,6 +1,23 @@
+from collections import Counter
+
 import corpus_pipeline
 
 
+def test_mix_takes_whole_texts(spark, table):
+    rows = [(i, f"start{i}\n" + "word  " * 997 + f"end{i}", "abc"[i % 3]) for i in range(30)]
+    rows += [(None, "no id\n" + "word " * 50 + str(i), "a") for i in range(9)]
+    mixed = corpus_pipeline.mix(spark, table([*rows, (99, None), (98, " ")]), "").collect()
+    texts = {text: source for _, text, source in rows}
+    assert all(r["text"] in texts for r in mixed)
+    assert max(Counter(r["text"] for r in mixed).values()) <= 3
+    words = Counter()
+    for r in mixed:
+        words[r["source"]] += len(r["text"].split())
+    total = sum(len(text.split()) for text in texts)
+    for source, weight in zip("abc", (1, 2, 3), strict=True):
+        assert abs(words[source] - total * weight / 6) <= 2 * 999
+
+
 def test_one_near_copy_stays_whatever_the_ids(spark, table):
     first, second, third = ("one two three four five", "six seven eight nine ten", "sun moon tide stone river")
     rows = [
