@@ -3,12 +3,13 @@
 import random
 import re
 
+import numpy as np
 import xxhash
 from pyspark.sql import functions as F
 
 from tillwise.llm.exact_dedup import drop_exact_copies, exact_copies
 from tillwise.llm.simhash import fingerprint, near_copies
-from tillwise.llm.substring_dedup import remove_repeated_passages
+from tillwise.llm.substring_dedup import _suspects, remove_repeated_passages
 
 ODD = [(1, None), (2, ""), (3, " \n\t"), (None, "a b"), (None, "a b"), (4, "a  b"), (5, "a b"), (5, "ab")]
 
@@ -89,3 +90,11 @@ def test_repeated_passages_match_all_windows(table):
     got = [tuple(r) for r in remove_repeated_passages(table(rows)).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
     assert remove_repeated_passages(table([])).count() == 0
+
+
+def test_copies_of_one_text_have_keys_of_their_own(spark):
+    rows = [(" ".join(map(str, range(30))), doc, 77) for doc in range(20)]
+    docs = spark.createDataFrame(rows, "text string, doc long, mark long").coalesce(1)
+    every_cell = np.full(1 << 19, 255, np.uint8)
+    known = _suspects(docs, 13, 22, every_cell).filter("known IS NOT NULL")
+    assert known.count() == known.select("key_a", "key_b").distinct().count() == 19

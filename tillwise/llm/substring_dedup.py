@@ -130,8 +130,9 @@ def _suspects(docs: DataFrame, length: int, bits: int, flags: np.ndarray) -> Dat
                 pa.array(keys["a"][part]), pa.array(keys["b"][part]), pa.array(doc[part]),
                 pa.array(mark[part]), pa.array(at[part]), pa.nulls(len(part), pa.binary()),
             ], schema=schema)
+        # Keyed by document too, so that the copies of one text don't meet in one task.
         found = [
-            (h[1], -1, h[0], h[1], None, h[2][seen].astype("<i4").tobytes())
+            (h[0] ^ h[1], -1, h[0], h[1], None, h[2][seen].astype("<i4").tobytes())
             for h, seen in zip(held, np.split(later, np.cumsum(sizes)[:-1]), strict=True) if seen.any()
         ]
         if found:
