@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.llm import (
-    exact_dedup, mixing, packing, quality_cnn, quality_rules, secret_scan, simhash, substring_dedup,
+    alignment, exact_dedup, mixing, packing, quality_cnn, quality_rules, secret_scan, simhash, substring_dedup,
     token_counts, toxicity,
 )
 from tillwise.tables import read_table
@@ -95,3 +95,10 @@ def found_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents break fixed quality rules or differ widely from their source."""
     return quality_rules.judge_quality(read_table(spark, folder, "documents"))
+
+
+def token_links(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies line up, and how common their links are."""
+    return alignment.align_tokens(
+        read_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model")
+    )
