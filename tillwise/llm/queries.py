@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.llm import (
-    alignment, exact_dedup, mixing, packing, quality_cnn, quality_rules, secret_scan, simhash, substring_dedup,
+    alignment, byte_passages, exact_dedup, mixing, packing, quality_cnn, quality_rules, secret_scan, simhash, substring_dedup,
     token_counts, toxicity,
 )
 from tillwise.tables import read_table
@@ -97,6 +97,12 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return quality_rules.judge_quality(read_table(spark, folder, "documents"))
 
 
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the byte strings that earlier ones hold."""
+    left = byte_passages.remove_repeated_bytes(read_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def token_links(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of two vocabularies line up, and how common their links are."""
     return alignment.align_tokens(
