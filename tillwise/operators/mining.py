@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillwise.operators.joins import salted_lookup
 from tillwise.operators.ranking import consecutive_rank
+from tillwise.operators.rule_matching import recommended_items, rule_index
 
 DEFAULT_SUPPORT = 0.01
 DEFAULT_CONFIDENCE = 0.1
@@ -128,16 +129,8 @@ def ranked_rules(scored: DataFrame) -> DataFrame:
 
 
 def recommendations(mining: Mining, transactions: DataFrame) -> DataFrame:
-    """Per basket, the distinct consequents of rules whose antecedent it holds, minus its items.
-
-    Uses the fitted model's transform: the rules (bounded by the frequent
-    itemsets) are broadcast and matched basket by basket on the executors.
-    """
-    predicted = mining.model.transform(transactions.select("basketId", "items"))
-    return predicted.select(
-        "basketId",
-        F.array_sort(F.coalesce(F.col("recommended"), F.array().cast("array<string>"))).alias("recommended"),
-    )
+    """Per basket, the distinct consequents of rules whose antecedent it holds, minus its items."""
+    return recommended_items(transactions.select("basketId", "items"), rule_index(mining.rules, mining.itemsets))
 
 
 def mining_summary(mining: Mining) -> DataFrame:
