@@ -31,6 +31,7 @@ COMPLETED_BY = {
 }
 KINDS = [*STRONG, *WEAK]
 SCOPE_CHARS = 400
+PARTS_AT_ONCE = 128
 _MARK, _OTHER = "\x01", "\x02"
 
 
@@ -54,9 +55,23 @@ def spans_of(text: Column, kind: str, pattern: str) -> Column:
         found = F.when(seen["inside"] & long_enough(part), F.concat(seen["spans"], F.array(span)))
         return F.struct(end.alias("at"), (~seen["inside"]).alias("inside"), found.otherwise(seen["spans"]).alias("spans"))
 
-    start = F.struct(F.lit(0).alias("at"), F.lit(False).alias("inside"), none.alias("spans"))
-    walked = F.aggregate(F.split(fenced, _MARK), start, step, lambda seen: seen["spans"])
-    return F.when(F.contains(fenced, F.lit(_MARK)), walked).otherwise(none)
+    # Each step copies the spans found so far, so parts are walked a block at a time; a block begins
+    # outside of a match, as its size is even.
+    def blocks(parts: Column) -> Column:
+        last = F.floor((F.size(parts) - 1) / PARTS_AT_ONCE).cast("int")
+        return F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(parts, i * PARTS_AT_ONCE + 1, PARTS_AT_ONCE))
+
+    def walk(seen: Column, block: Column) -> Column:
+        start = F.struct(seen["at"].alias("at"), F.lit(False).alias("inside"), none.alias("spans"))
+        return F.transform(F.array(F.aggregate(block, start, step)), lambda done: F.struct(
+            done["at"].alias("at"), F.concat(seen["spans"], done["spans"]).alias("spans")
+        ))[0]
+
+    begin = F.struct(F.lit(0).alias("at"), none.alias("spans"))
+    # A lambda's argument is computed once, however often its body names it.
+    return F.transform(F.array(F.split(fenced, _MARK)), lambda parts: F.when(
+        F.size(parts) > 1, F.aggregate(blocks(parts), begin, walk, lambda seen: seen["spans"])
+    ).otherwise(none))[0]
 
 
 def _completed(rows: DataFrame) -> DataFrame:
