@@ -95,7 +95,7 @@ def features(text: Column, stems: list[str]) -> dict[str, Column]:
         "aimed": if_any(starting(YOU) + r"\b(?: +[^ ]+){0,4}? +" + f"(?:{'|'.join(every)})"),
         "capitals": count(text, r"\b[A-Z]{3,}\b"),
         "marks": F.length(text) - F.length(F.translate(text, "!?", "")),
-        "disguised": count(text, r"[@$*013457]+(?<=[A-Za-z][@$*013457]{1,9})[A-Za-z]"),
+        "disguised": count(text, r"(?<=[A-Za-z])[@$*013457]{1,9}[A-Za-z]"),
     }
     words = F.greatest(count(text, WORD), F.lit(1))
     rates = {name: found / words for name, found in counts.items()}
