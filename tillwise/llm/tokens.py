@@ -10,6 +10,7 @@ whose ids are not in merge order is refused.
 from __future__ import annotations
 
 import json
+import unicodedata
 from array import array
 from functools import lru_cache
 
@@ -74,7 +75,7 @@ class WordIds(dict):
 
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode()
-        if _END in text or any(special in text for special in self._added):
+        if _END in text or any(special in text for special in self._added) or _has_unassigned(text):
             ids = self._tokenizer.encode(text, add_special_tokens=False).ids
         else:
             lower = text.lower() if text.isascii() else self._tokenizer.normalizer.normalize_str(text)
@@ -90,6 +91,11 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, text.encode().split()))
 
 
+def _has_unassigned(text: str) -> bool:
+    """Whether libraries may differ on what is a letter, as some know newer characters than others."""
+    return not text.isascii() and any(unicodedata.category(char) == "Cn" for char in text)
+
+
 def _pair(merge: str | list[str]) -> list[str]:
     return merge.split(" ") if isinstance(merge, str) else merge
 
