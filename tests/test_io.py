@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 
 import pytest
@@ -94,3 +95,17 @@ def test_inferred_csv_keeps_doubled_quotes(spark, workdir):
     from tillwise.sources.files import scan_csv_inferred
 
     assert [tuple(r) for r in scan_csv_inferred(spark, f"{workdir}/q.csv").collect()] == [(1, 'say "hi", ok')]
+
+
+def test_json_values_of_the_wrong_kind_are_null(spark, workdir):
+    path = os.path.join(workdir, "baskets.json")
+    lines = [
+        '{"id": "1", "time": "2024-02-29", "clientId": 7, "paymentMethod": " caf\u00e9 ", "posId": 1, "charge": 2}',
+        '{"id": 12, "time": 5, "clientId": "7", "paymentMethod": ["cash"], "posId": 1.5, "charge": "2", "more": 1}',
+        '{"id": "3", "time": null, "paymentMethod": ""}',
+    ]
+    spark.createDataFrame([(line,) for line in lines], "value string").coalesce(1).write.text(path)
+    got = [tuple(r) for r in S.scan_json(spark, path, BASKETS).collect()]
+    assert got == [
+        ("1", dt.date(2024, 2, 29), 7, " caf\u00e9 ", 1, 2.0), (None,) * 6, ("3", None, None, "", None, None),
+    ]

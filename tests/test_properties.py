@@ -13,11 +13,11 @@ values = st.lists(
 
 
 @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(rows=values, max_slice=st.sampled_from([3, 10**9]))
-def test_order_statistics_equal_sorting(spark, rows, max_slice):
+@given(rows=values)
+def test_order_statistics_equal_sorting(spark, rows):
     df = spark.createDataFrame(rows, "g string, v double")
     targets = decile_targets() + quartile_targets()
-    got = {(r[0], r[1]): r[2] for r in order_statistics_rows(df, ["g"], "v", targets, max_slice=max_slice)}
+    got = {(r[0], r[1]): r[2] for r in order_statistics_rows(df, ["g"], "v", targets)}
     want = {}
     for g in {g for g, _ in rows}:
         vals = sorted(v for gg, v in rows if gg == g and v is not None)

@@ -39,8 +39,10 @@ def _brute(values, targets):
     return {tag: s[(num * n + den - 1) // den - 1] for tag, num, den in targets}
 
 
-@pytest.mark.parametrize("max_slice", [10**9, 40])
-def test_order_statistics_match_sorting(spark, max_slice):
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_order_statistics_match_sorting(spark, adaptive):
+    # Without adaptive execution the few values stay spread over several sorted parts.
+    spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     rng = random.Random(5)
     rows = []
     groups = {"a": 900, "b": 5, "c": 1, "d": 300}
@@ -49,7 +51,8 @@ def test_order_statistics_match_sorting(spark, max_slice):
     rows += [("a", 7.0)] * 600 + [("b", None)] * 3
     df = spark.createDataFrame(rows, "g string, v double")
     targets = decile_targets() + quartile_targets()
-    got = order_statistics_rows(df, ["g"], "v", targets, max_slice=max_slice)
+    got = order_statistics_rows(df, ["g"], "v", targets)
+    spark.conf.unset("spark.sql.adaptive.enabled")
     want = {}
     for g in groups:
         vals = [v for gg, v in rows if gg == g and v is not None]

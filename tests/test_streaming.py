@@ -40,15 +40,6 @@ def test_merge_is_idempotent_and_order_free(spark, workdir):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
-def test_uncommitted_version_is_ignored(spark, workdir):
-    df = _baskets(spark)
-    table = os.path.join(workdir, "rfm")
-    merge.merge_batch(spark, table, df, "all")
-    merge.batch_totals(df).write.parquet(os.path.join(table, "v=2", "totals"))
-    totals, ids, version = merge.read_totals(spark, table)
-    assert version == 1 and ids == ["all"]
-
-
 def test_stream_basket_items_merges_lines_across_files(spark, workdir):
     # Made-up purchase lines; basket B1 arrives in both waves, and one line repeats.
     first = [("B1", "p1"), ("B1", "p2"), ("B2", "p1"), (None, "p9")]

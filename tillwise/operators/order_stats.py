@@ -1,158 +1,74 @@
-"""Exact order statistics (the value at a given rank) per group, at scale.
+"""Exact order statistics (the value at a given rank) per group, at any size.
 
-Exact percentiles usually need a global sort or all values of a group in one
-task. Here the work is split so that no task holds more than a bounded slice:
-
-1. count the values of each group (one small aggregate);
-2. a group of at most ``max_slice`` values is one slice; a larger group is cut
-   into slices by a mergeable quantile sketch, and the per-slice counts (one
-   row per group and slice) give each slice's first rank;
-3. only the slices holding a wanted rank are read again: values collapse to
-   (value, multiplicity) with map-side combining, so a value held by a third
-   of all rows is a single row, and a running sum over the slice finds the
-   value at the wanted rank.
-
-What reaches the driver is bounded by groups x slices, never by the data.
+Exact percentiles usually take all values of a group to one task. Here equal values collapse to
+one row with a count, so a value held by a third of all rows is a single row, and the distinct
+values are range-sorted over all tasks. The counts of each sorted part (one row per part and
+group) tell which part holds a wanted rank; only these parts are read again, each by one task.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-DEFAULT_MAX_SLICE = 2_000_000
-MAX_SLICES = 4096
-_SEP = "\u0001"
-
+from tillwise.session import checkpoint_dir
 
-def _group_key(group_cols: list[str]) -> Column:
-    if not group_cols:
-        return F.lit("")
-    return F.concat_ws(_SEP, *[F.col(c).cast("string") for c in group_cols])
 
-
-def _rank(num: int, den: int, n: int) -> int:
-    """ceil(num * n / den) with integer arithmetic."""
-    return (num * n + den - 1) // den
+def _targets_of(total: str, before: str, here: str, targets: list[tuple[str, int, int]]) -> F.Column:
+    """Of the wanted ranks, those within a part, as (tag, rank within the part)."""
+    wanted = F.array(*[
+        F.struct(
+            F.lit(tag).alias("tag"),
+            # ceil(num * n / den) in whole numbers
+            (F.floor((F.lit(num) * F.col(total) + den - 1) / den) - F.col(before)).cast("long").alias("rank"),
+        )
+        for tag, num, den in targets
+    ])
+    return F.filter(wanted, lambda t: (t["rank"] > 0) & (t["rank"] <= F.col(here)))
 
 
-def order_statistics_rows(
-    values: DataFrame,
-    group_cols: list[str],
-    value_col: str,
-    targets: list[tuple[str, int, int]],
-    max_slice: int = DEFAULT_MAX_SLICE,
-) -> list[tuple]:
+def order_statistics(
+    values: DataFrame, group_cols: list[str], value_col: str, targets: list[tuple[str, int, int]],
+) -> DataFrame:
     """Values at 1-based ranks ceil(num * n / den) of each group's ascending non-null values.
 
-    ``targets`` lists (tag, num, den). Returns tuples (group values..., tag,
-    value, n) with the value as a double; groups without values give none.
+    ``targets`` lists (tag, num, den). Returns the group columns, tag, value (a double) and n, the
+    group's number of values; groups without values give no rows.
     """
-    v = F.col(value_col).cast("double")
-    keyed = values.where(F.col(value_col).isNotNull()).select(
-        *group_cols, _group_key(group_cols).alias("_g"), v.alias("_v")
+    checkpoint_dir(values.sparkSession)
+    # The group as one text, so that a null is a group like any other.
+    group = F.to_json(F.struct(*group_cols)) if group_cols else F.lit("")
+    counted = (
+        values.where(F.col(value_col).isNotNull())
+        .groupBy(*group_cols, F.col(value_col).cast("double").alias("_value")).agg(F.count(F.lit(1)).alias("_count"))
+        .withColumn("_group", group)
     )
-    group_rows = keyed.groupBy("_g", *group_cols).agg(F.count(F.lit(1)).alias("_n")).collect()
-    if not group_rows:
-        return []
-    sizes = {r["_g"]: r["_n"] for r in group_rows}
-    labels = {r["_g"]: tuple(r[c] for c in group_cols) for r in group_rows}
-    large = {g: n for g, n in sizes.items() if n > max_slice}
-
-    edges: dict[str, list[float]] = {}
-    if large:
-        slices = min(MAX_SLICES, max(2, math.ceil(4 * max(large.values()) / max_slice)))
-        probs = [i / slices for i in range(1, slices)]
-        accuracy = max(10000, 20 * slices)
-        sketches = (
-            keyed.where(F.col("_g").isin(list(large)))
-            .groupBy("_g").agg(F.percentile_approx("_v", probs, accuracy).alias("_e"))
-            .collect()
-        )
-        edges = {r["_g"]: sorted(set(r["_e"])) for r in sketches}
-
-    def slice_of() -> Column:
-        if not edges:
-            return F.lit(0)
-        table = F.create_map(*[x for g, e in edges.items() for x in (F.lit(g), F.lit(e))])
-        bounds = F.element_at(table, F.col("_g"))
-        return F.coalesce(F.size(F.filter(bounds, lambda e: e < F.col("_v"))), F.lit(0))
-
-    starts: dict[tuple[str, int], tuple[int, int]] = {}
-    if edges:
-        slice_counts = (
-            keyed.where(F.col("_g").isin(list(edges)))
-            .groupBy("_g", slice_of().alias("_b")).agg(F.count(F.lit(1)).alias("_nb"))
-            .collect()
-        )
-        by_group: dict[str, list[tuple[int, int]]] = {}
-        for r in slice_counts:
-            by_group.setdefault(r["_g"], []).append((r["_b"], r["_nb"]))
-        for g, parts in by_group.items():
-            start = 0
-            for b, nb in sorted(parts):
-                starts[(g, b)] = (start, nb)
-                start += nb
-
-    wanted: dict[tuple[str, int], list[tuple[str, int]]] = {}
-    for g, n in sizes.items():
-        for tag, num, den in targets:
-            pos = _rank(num, den, n)
-            if g in edges:
-                hit = next((b, pos - s) for (gg, b), (s, nb) in starts.items() if gg == g and s < pos <= s + nb)
-            else:
-                hit = (0, pos)
-            wanted.setdefault((g, hit[0]), []).append((tag, hit[1]))
-
-    slice_key = F.concat_ws(_SEP, F.col("_g"), F.col("_b").cast("string"))
-    target_type = T.ArrayType(T.StructType([
-        T.StructField("tag", T.StringType()), T.StructField("resid", T.LongType()),
-    ]))
-    target_map = F.create_map(*[
-        x for (g, b), ts in wanted.items()
-        for x in (F.lit(f"{g}{_SEP}{b}"),
-                  F.array(*[F.struct(F.lit(t).alias("tag"), F.lit(r).cast("long").alias("resid")) for t, r in ts])
-                  .cast(target_type))
-    ])
-    running = Window.partitionBy("_g", "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    picked = (
-        keyed.withColumn("_b", slice_of())
-        .withColumn("_k", slice_key)
-        .where(F.col("_k").isin([f"{g}{_SEP}{b}" for g, b in wanted]))
-        .groupBy("_g", "_b", "_k", "_v").agg(F.count(F.lit(1)).alias("_c"))
-        .withColumn("_cum", F.sum("_c").over(running))
-        .select(
-            "_g", "_v",
-            F.explode(F.filter(
-                F.element_at(target_map, F.col("_k")),
-                lambda t: (F.col("_cum") - F.col("_c") < t["resid"]) & (t["resid"] <= F.col("_cum")),
-            )).alias("_t"),
-        )
-        .select("_g", F.col("_t.tag").alias("tag"), "_v")
-        .collect()
+    ordered = (
+        counted.repartitionByRange("_group", "_value").withColumn("_part", F.spark_partition_id()).checkpoint()
+    )
+    of_group = Window.partitionBy("_group")
+    before = of_group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = (
+        ordered.groupBy("_group", "_part").agg(F.sum("_count").alias("_here"))
+        .withColumn("_before", F.coalesce(F.sum("_here").over(before), F.lit(0)))
+        .withColumn("_n", F.sum("_here").over(of_group))
+        .select("_group", "_part", "_n", _targets_of("_n", "_before", "_here", targets).alias("_wanted"))
+        .where(F.size("_wanted") > 0)  # no more rows than groups and targets
+    )
+    running = Window.partitionBy("_group", "_part").orderBy("_value").rowsBetween(Window.unboundedPreceding, 0)
+    reached = ordered.join(F.broadcast(parts), ["_group", "_part"]).withColumn("_reached", F.sum("_count").over(running))
+    here = F.filter("_wanted", lambda t: (t["rank"] <= F.col("_reached")) & (t["rank"] > F.col("_reached") - F.col("_count")))
+    return reached.select(*group_cols, F.explode(here).alias("_target"), "_value", "_n").select(
+        *group_cols, F.col("_target.tag").alias("tag"), F.col("_value").alias("value"), F.col("_n").alias("n")
     )
-    return [(*labels[r["_g"]], r["tag"], r["_v"], sizes[r["_g"]]) for r in picked]
 
 
-def order_statistics(
-    values: DataFrame,
-    group_cols: list[str],
-    value_col: str,
-    targets: list[tuple[str, int, int]],
-    max_slice: int = DEFAULT_MAX_SLICE,
-) -> DataFrame:
-    """As ``order_statistics_rows``, as a DataFrame (group..., tag, value, n)."""
-    rows = order_statistics_rows(values, group_cols, value_col, targets, max_slice)
-    schema = T.StructType([
-        *[values.schema[c] for c in group_cols],
-        T.StructField("tag", T.StringType()),
-        T.StructField("value", T.DoubleType()),
-        T.StructField("n", T.LongType()),
-    ])
-    return values.sparkSession.createDataFrame(rows, schema)
+def order_statistics_rows(
+    values: DataFrame, group_cols: list[str], value_col: str, targets: list[tuple[str, int, int]],
+) -> list[T.Row]:
+    """As ``order_statistics``, on the driver: one row per group and target."""
+    return order_statistics(values, group_cols, value_col, targets).collect()
 
 
 def decile_targets() -> list[tuple[str, int, int]]:

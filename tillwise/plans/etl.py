@@ -37,14 +37,6 @@ def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return conform(read_table(spark, folder, name), RAW_TABLES[name])
 
 
-def union_order_lines(*parts: DataFrame) -> DataFrame:
-    """Order lines from several exports (for example prior and train orders), repeats kept."""
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
-
-
 def products_from_raw(product_list: DataFrame, aisles: DataFrame, departments: DataFrame,
                       brand: str = DEFAULT_BRAND, seed: int = DEFAULT_SEED) -> DataFrame:
     """Canonical products: aisle name as category, department name, constant type and brand,
@@ -174,6 +166,17 @@ COUNT_SCHEMA = T.StructType([
 ])
 
 
+def canonical_tables(raw: dict[str, DataFrame], as_of: dt.date | str | None = None,
+                     seed: int = DEFAULT_SEED) -> dict[str, DataFrame]:
+    """Products, purchases, baskets and clients from the raw tables by name."""
+    return {
+        "products": products_from_raw(raw["product_list"], raw["aisles"], raw["departments"], seed=seed),
+        "purchases": purchases_from_raw(raw["order_lines"], seed=seed),
+        "baskets": baskets_from_raw(raw["cart_orders"], as_of, seed=seed),
+        "clients": clients_from_raw(raw["cart_orders"], seed=seed),
+    }
+
+
 def normalize_retail_data(spark: SparkSession, folder: str, output_dir: str | None = None,
                           as_of: dt.date | str | None = None, seed: int = DEFAULT_SEED,
                           fmt: str = "parquet") -> DataFrame:
@@ -184,15 +187,8 @@ def normalize_retail_data(spark: SparkSession, folder: str, output_dir: str | No
     on the write), not by a second pass.
     """
     output_dir = output_dir or scratch_path(spark, "normalized")
-    cart_orders = read_raw(spark, folder, "cart_orders")
-    tables = {
-        "products": products_from_raw(read_raw(spark, folder, "product_list"),
-                                      read_raw(spark, folder, "aisles"),
-                                      read_raw(spark, folder, "departments"), seed=seed),
-        "purchases": purchases_from_raw(read_raw(spark, folder, "order_lines"), seed=seed),
-        "baskets": baskets_from_raw(cart_orders, as_of, seed=seed),
-        "clients": clients_from_raw(cart_orders, seed=seed),
-    }
+    tables = canonical_tables({name: read_raw(spark, folder, name) for name in RAW_TABLES}, as_of, seed)
+
     def write(item):
         name, df = item
         obs = Observation(f"rows_{name}_{uuid.uuid4().hex}")

@@ -291,11 +291,12 @@ def segment_entities(
     ks=S.DEFAULT_KS,
     seed: int = 0,
     raw: DataFrame | None = None,
+    centres_path: str | None = None,
 ) -> DataFrame:
     """Choose k, refit on all entities, write assignments, report and provenance; return assignments.
 
     ``features`` must be numeric and non-null; ``raw`` (default ``features``)
-    supplies the raw values profiled in the report.
+    supplies the raw values profiled in the report. ``centres_path`` also gets the final centres.
     """
     features = features.persist()
     ks = list(ks)
@@ -316,6 +317,8 @@ def segment_entities(
                                     os.path.join(output_dir, "segmentation.json")),
         lambda: write_provenance(spark, os.path.join(output_dir, "provenance"), "segmentation", dataset_ids, params),
     ]
+    if centres_path:
+        writes.append(lambda: C.centres_frame(spark, seg.centres, feature_cols).write.mode("overwrite").parquet(centres_path))
     # Assignments, report and provenance are independent outputs; write them together.
     with ThreadPoolExecutor(max_workers=len(writes)) as pool:
         list(pool.map(lambda w: w(), writes))

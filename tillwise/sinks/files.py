@@ -44,6 +44,16 @@ def write_csv(df: DataFrame, path: str, header: bool = True) -> int:
     return int(obs.get["rows"])
 
 
+def write_tsv(df: DataFrame, path: str) -> None:
+    """Write a folder of tab-separated files without a header, replacing ``path``."""
+    _csv_writer(df, header=False).option("sep", "\t").csv(path)
+
+
+def write_json_lines(df: DataFrame, path: str) -> None:
+    """Write a folder of JSON Lines, replacing ``path``; null fields are left out."""
+    df.write.mode("overwrite").option("dateFormat", "yyyy-MM-dd").json(path)
+
+
 def sink_csv(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as CSV and return one row with the number of rows written."""
     rows = write_csv(df, path)

@@ -7,8 +7,9 @@ formats (JSON by field name, Parquet from the footer) are conformed by name.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,12 +23,15 @@ def scan_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.csv(path, header=True, inferSchema=True, escape='"')
 
 
-def scan_csv_typed(spark: SparkSession, path: str, schema: T.StructType, mode: str = "permissive") -> DataFrame:
+def scan_csv_typed(spark: SparkSession, path: str, schema: T.StructType, mode: str = "permissive",
+                   multi_line: bool = True) -> DataFrame:
     """Comma-separated text with a header, bound by position to ``schema``.
 
     Header names are ignored. ``mode`` 'permissive' turns an unparsable field
     into null, 'failfast' raises. Quoted text keeps its blanks; quoted fields
-    may span lines. An empty field is null and "" is the empty string.
+    may span lines. An empty field is null and "" is the empty string. Files whose
+    fields hold no line breaks are read in parallel parts with ``multi_line`` off;
+    otherwise each file is one task's work.
     """
     return (
         spark.read.schema(schema)
@@ -35,7 +39,7 @@ def scan_csv_typed(spark: SparkSession, path: str, schema: T.StructType, mode: s
         .option("enforceSchema", True)
         .option("dateFormat", "yyyy-MM-dd")
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", mode.upper())
@@ -45,18 +49,34 @@ def scan_csv_typed(spark: SparkSession, path: str, schema: T.StructType, mode: s
 
 
 def scan_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """JSON Lines bound by field name: missing fields and values of the wrong kind give null."""
-    return spark.read.schema(schema).option("dateFormat", "yyyy-MM-dd").option("mode", "PERMISSIVE").json(path)
+    """JSON Lines bound by field name: missing fields and values of the wrong kind give null.
+
+    Text fields are read with their kind first, as a number would otherwise pass for text.
+    """
+    texts = {f.name for f in schema.fields if f.dataType == T.StringType()}
+    read = T.StructType([
+        T.StructField(f.name, T.VariantType() if f.name in texts else f.dataType) for f in schema.fields
+    ])
+    rows = spark.read.schema(read).option("dateFormat", "yyyy-MM-dd").option("mode", "PERMISSIVE").json(path)
+
+    def text(name: str) -> Column:
+        value = F.col(f"`{name}`")
+        return F.when(F.schema_of_variant(value) == "STRING", value.cast("string")).alias(name)
+
+    return rows.select(*[text(f.name) if f.name in texts else F.col(f"`{f.name}`") for f in schema.fields])
 
 
-def scan_tsv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Tab-separated text without a header, bound by position; only the tab separates fields."""
+def scan_tsv(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True) -> DataFrame:
+    """Tab-separated text without a header, bound by position; only the tab separates fields.
+
+    ``multi_line`` is as in ``scan_csv_typed``.
+    """
     return (
         spark.read.schema(schema)
         .option("sep", "\t")
         .option("header", False)
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("dateFormat", "yyyy-MM-dd")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -92,6 +112,12 @@ def scan_auto(spark: SparkSession, path: str, schema: T.StructType, format: str
     raise ValueError(f"unsupported format {fmt!r}")
 
 
+def scan_files(spark: SparkSession, paths: dict[str, str], schema: T.StructType) -> DataFrame:
+    """All rows of several files of one table, each read by its own format; ``file`` names theirs."""
+    parts = [scan_auto(spark, path, schema).select(F.lit(name).alias("file"), "*") for name, path in paths.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the schema's columns by exact name, in order, each cast to its type.
 

@@ -2,10 +2,8 @@
 
 Each job reads a folder of files as a stream, keeps its progress in a
 checkpoint folder (so a restart resumes without loss or double counting), and
-writes through an exactly-once sink: Spark's file sink with its commit log,
-``foreachBatch`` writing a version folder per micro-batch id built from the
-version before it (a replayed batch rebuilds the same version), or an upsert
-that records merged batch ids.
+writes through an exactly-once sink: Spark's file sink with its commit log, or
+an upsert into a bucketed table that records merged batch ids.
 """
 
 from __future__ import annotations
@@ -14,12 +12,10 @@ import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillwise.plans.etl import DEFAULT_CONTEXT, DEFAULT_SEED, purchases_from_raw
 from tillwise.plans.pos import payments_extract
-from tillwise.sinks.files import hadoop_fs
 from tillwise.streaming import merge
 
 
@@ -31,46 +27,12 @@ def _run_available(query_builder) -> None:
         raise query.exception()
 
 
-def latest_version(spark: SparkSession, base: str, before: int | None = None) -> str | None:
-    """Path of the highest committed version folder (``v=<n>`` holding ``_SUCCESS``) under ``base``.
-
-    With ``before``, only versions numbered below it count.
-    """
-    jvm, fs, root = hadoop_fs(spark, base)
-    if not fs.exists(root):
-        return None
-    versions = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            number = int(name[2:])
-            if before is None or number < before:
-                versions.append(number)
-    return os.path.join(base, f"v={max(versions)}") if versions else None
-
-
-def _upsert_each_batch(spark: SparkSession, base: str, key: str):
-    """A foreachBatch writer: rows of the batch replace their key's rows in a new version.
-
-    Version ``v=<batch id>`` is built from the latest version before it, so a
-    batch replayed after a stop rebuilds the same version.
-    """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        previous = latest_version(spark, base, before=batch_id)
-        merged = batch
-        if previous is not None:
-            kept = spark.read.parquet(previous).join(batch.select(key), key, "left_anti")
-            merged = kept.unionByName(batch)
-        merged.write.mode("overwrite").parquet(os.path.join(base, f"v={batch_id}"))
-    return write
-
-
 def stream_rfm(spark: SparkSession, source: str, schema: T.StructType, workdir: str,
                as_of: dt.date | str | None = None) -> DataFrame:
     """Keep a per-client RFM table up to date as basket files arrive; return RFM from it.
 
-    Each micro-batch is aggregated on its own and upserted into the stored,
-    versioned totals table under its batch id: a batch replayed after a stop
+    Each micro-batch is aggregated on its own and upserted into the stored
+    totals table under its batch id: a batch replayed after a stop
     is recognised and skipped, so no file counts twice, and no per-client
     state is held in the streaming state store. Late rows always count
     (there is no watermark). The table is published after every batch.
@@ -90,24 +52,20 @@ def stream_rfm(spark: SparkSession, source: str, schema: T.StructType, workdir:
 def stream_basket_items(spark: SparkSession, source: str, schema: T.StructType, workdir: str) -> DataFrame:
     """Basket transactions (distinct items, line count) built as purchase files arrive.
 
-    Lines of one basket may arrive in several files; the streaming state
-    store merges them (no watermark, so late lines always count), and lines
-    with a null basket id form no basket. Each micro-batch emits only the
-    baskets it changed, which replace their earlier rows in a new version.
+    Lines of one basket may arrive in several files, however late: each micro-batch is merged
+    into the stored baskets under its batch id, and rewrites only the buckets it touches. Lines
+    with a null basket id form no basket.
     """
-    published = os.path.join(workdir, "published")
-    stream = spark.readStream.schema(schema).parquet(source).where(F.col("basketId").isNotNull())
-    baskets = stream.groupBy("basketId").agg(
-        F.collect_set("productId").alias("items"), F.count("productId").alias("k")
-    )
+    table = os.path.join(workdir, "baskets")
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        merge.merge_lines(spark, table, batch, f"micro-batch-{batch_id}")
+
+    stream = spark.readStream.schema(schema).parquet(source)
     _run_available(
-        baskets.writeStream.outputMode("update")
-        .option("checkpointLocation", os.path.join(workdir, "checkpoint"))
-        .foreachBatch(_upsert_each_batch(spark, published, "basketId"))
-    )
-    return spark.read.parquet(latest_version(spark, published)).select(
-        "basketId", F.array_sort("items").alias("items"), F.col("k").cast("long")
+        stream.writeStream.option("checkpointLocation", os.path.join(workdir, "checkpoint")).foreachBatch(upsert)
     )
+    return merge.items_table(spark, table).read()
 
 
 def stream_etl_purchases(spark: SparkSession, source: str, schema: T.StructType, workdir: str,

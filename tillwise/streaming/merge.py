@@ -1,24 +1,19 @@
-"""Merging batches of baskets into a stored per-client RFM table.
-
-The table lives in version folders ``v=<n>``; a version is committed when its
-``batches`` list (the merged batch ids) has been written, which happens last.
-A merge reads the latest committed version, skips a batch id it already
-holds, and writes version n+1 from a full outer join of the stored totals with
-the batch's totals. A stopped merge leaves an uncommitted folder that readers
-ignore, so the table is either as before or fully merged.
+"""Stored per-client and per-basket totals that batches of rows are merged into.
+
+The totals lie in a bucketed table, so a batch rewrites only the buckets of its clients or
+baskets, and a batch that is merged again changes nothing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillwise.functions import MONEY_DECIMAL, as_of_date, recency_days
-from tillwise.sinks.files import hadoop_fs
+from tillwise.streaming.buckets import BucketedTable
 
 TOTALS_SCHEMA = T.StructType([
     T.StructField("clientId", T.LongType()),
@@ -26,30 +21,27 @@ TOTALS_SCHEMA = T.StructType([
     T.StructField("frequency", T.LongType()),
     T.StructField("monetary", MONEY_DECIMAL),
 ])
+ITEMS_SCHEMA = T.StructType([
+    T.StructField("basketId", T.StringType()),
+    T.StructField("items", T.ArrayType(T.StringType())),
+    T.StructField("k", T.LongType()),
+])
+
 
+def _combined(stored: DataFrame, batch: DataFrame, key: str, columns: dict[str, Column]) -> DataFrame:
+    """Rows of both sides by ``key``, with ``columns`` computed from ``s`` (stored) and ``b`` (batch)."""
+    joined = stored.alias("s").join(batch.alias("b"), F.col(f"s.{key}").eqNullSafe(F.col(f"b.{key}")), "full_outer")
+    return joined.select(F.coalesce(f"s.{key}", f"b.{key}").alias(key), *[c.alias(n) for n, c in columns.items()])
 
-def _committed_versions(spark: SparkSession, table: str) -> list[int]:
-    jvm, fs, root = hadoop_fs(spark, table)
-    if not fs.exists(root):
-        return []
-    out = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "batches/_SUCCESS")
-        if name.startswith("v=") and fs.exists(marker):
-            out.append(int(name[2:]))
-    return sorted(out)
 
+def _added(column: str) -> Column:
+    """The sum of both sides; null only if both are."""
+    return F.coalesce(F.col(f"s.{column}") + F.col(f"b.{column}"), f"s.{column}", f"b.{column}")
 
-def read_totals(spark: SparkSession, table: str) -> tuple[DataFrame, list[str], int]:
-    """The latest committed totals, the batch ids merged into them, and the version number."""
-    versions = _committed_versions(spark, table)
-    if not versions:
-        return spark.createDataFrame([], TOTALS_SCHEMA), [], 0
-    v = versions[-1]
-    path = os.path.join(table, f"v={v}")
-    ids = [r["batch_id"] for r in spark.read.parquet(os.path.join(path, "batches")).collect()]
-    return spark.read.parquet(os.path.join(path, "totals")), ids, v
+
+def totals_table(spark: SparkSession, path: str) -> BucketedTable:
+    """The stored totals of each client."""
+    return BucketedTable(spark, path, TOTALS_SCHEMA, "clientId")
 
 
 def batch_totals(baskets: DataFrame) -> DataFrame:
@@ -61,41 +53,23 @@ def batch_totals(baskets: DataFrame) -> DataFrame:
     )
 
 
-def merge_totals(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Upsert by client: latest time is the later one, counts and sums add (null + null stays null)."""
-    s, b = stored.alias("s"), batch.alias("b")
-    joined = s.join(b, F.col("s.clientId") == F.col("b.clientId"), "full_outer")
-    money = F.when(
-        F.col("s.monetary").isNull() & F.col("b.monetary").isNull(), F.lit(None).cast(MONEY_DECIMAL)
-    ).otherwise(
-        F.coalesce(F.col("s.monetary"), F.lit(0).cast(MONEY_DECIMAL))
-        + F.coalesce(F.col("b.monetary"), F.lit(0).cast(MONEY_DECIMAL))
-    )
-    return joined.select(
-        F.coalesce(F.col("s.clientId"), F.col("b.clientId")).alias("clientId"),
-        F.greatest(F.col("s.last_time"), F.col("b.last_time")).alias("last_time"),
-        (F.coalesce(F.col("s.frequency"), F.lit(0)) + F.coalesce(F.col("b.frequency"), F.lit(0))).alias("frequency"),
-        money.cast(MONEY_DECIMAL).alias("monetary"),
-    )
+def merge_batch(spark: SparkSession, table: str, baskets: DataFrame, batch_id: str) -> bool:
+    """Merge one batch of baskets into the stored totals; False when the batch id was merged before.
 
+    The later time counts, and counts and sums add up.
+    """
+    def combine(stored: DataFrame, batch: DataFrame) -> DataFrame:
+        return _combined(stored, batch, "clientId", {
+            "last_time": F.greatest("s.last_time", "b.last_time"),
+            "frequency": _added("frequency"), "monetary": _added("monetary").cast(MONEY_DECIMAL),
+        })
 
-def merge_batch(spark: SparkSession, table: str, baskets: DataFrame, batch_id: str) -> bool:
-    """Merge one batch into the stored table; returns False when the batch id was merged before."""
-    stored, ids, version = read_totals(spark, table)
-    if batch_id in ids:
-        return False
-    target = os.path.join(table, f"v={version + 1}")
-    merge_totals(stored, batch_totals(baskets)).write.mode("overwrite").parquet(os.path.join(target, "totals"))
-    schema = T.StructType([T.StructField("batch_id", T.StringType())])
-    spark.createDataFrame([(i,) for i in [*ids, batch_id]], schema).coalesce(1).write.mode(
-        "overwrite"
-    ).parquet(os.path.join(target, "batches"))
-    return True
-
-
-def rfm_from_totals(totals: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
-    """RFM from stored per-client totals, with the reference day applied when reading."""
-    return totals.select(
+    return totals_table(spark, table).merge(batch_totals(baskets), batch_id, combine)
+
+
+def stored_rfm(spark: SparkSession, table: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """RFM of the stored totals, with the reference day applied when reading."""
+    return totals_table(spark, table).read().select(
         "clientId",
         recency_days(as_of_date(as_of), "last_time").alias("recency"),
         F.col("frequency").cast("long").alias("frequency"),
@@ -103,7 +77,23 @@ def rfm_from_totals(totals: DataFrame, as_of: dt.date | str | None = None) -> Da
     )
 
 
-def stored_rfm(spark: SparkSession, table: str, as_of: dt.date | str | None = None) -> DataFrame:
-    """RFM of the stored table, with the reference day applied when reading."""
-    totals, _, _ = read_totals(spark, table)
-    return rfm_from_totals(totals, as_of)
+def items_table(spark: SparkSession, path: str) -> BucketedTable:
+    """The stored items of each basket."""
+    return BucketedTable(spark, path, ITEMS_SCHEMA, "basketId")
+
+
+def merge_lines(spark: SparkSession, table: str, lines: DataFrame, batch_id: str) -> bool:
+    """Merge one batch of purchase lines into the stored baskets; False when it was merged before.
+
+    Lines of one basket may come in several batches: items are united and line counts add up.
+    Lines with a null basket id form no basket.
+    """
+    baskets = lines.where(F.col("basketId").isNotNull()).groupBy("basketId").agg(
+        F.collect_set("productId").alias("items"), F.count("productId").alias("k")
+    )
+
+    def combine(stored: DataFrame, batch: DataFrame) -> DataFrame:
+        items = F.coalesce(F.array_union("s.items", "b.items"), "s.items", "b.items")
+        return _combined(stored, batch, "basketId", {"items": F.array_sort(items), "k": _added("k")})
+
+    return items_table(spark, table).merge(baskets, batch_id, combine)
