@@ -44,6 +44,17 @@ def test_packing_wastes_at_most_one_sequence():
     assert sequences <= -(-lengths.sum() // 1024) + 1
 
 
+def test_copies_are_packed_into_different_sequences(table, tokenizers):
+    rows = [(i, f"text {i} " + "word " * (i * 7 % 90)) for i in range(60)] + [(99, "long " * 700)]
+    path = os.path.join(tokenizers, "word_bpe_49k.json")
+    packed = pack_documents(table(rows * 3), path, capacity=256, copies_apart=True).collect()
+    assert len({(r["sequence_id"], r["doc_id"], r["piece"]) for r in packed}) == len(packed)
+    filled = {}
+    for r in packed:
+        filled[r["sequence_id"]] = filled.get(r["sequence_id"], 0) + r["length"]
+    assert max(filled.values()) <= 256
+
+
 def test_other_vocabularies_are_refused(tokenizers):
     with pytest.raises(ValueError):
         WordIds(os.path.join(tokenizers, "byte_bpe_50k.json"))

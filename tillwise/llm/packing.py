@@ -13,6 +13,7 @@ wastes less than about one sequence.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -85,8 +86,23 @@ def _offsets(placed: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return offsets
 
 
+def pack_apart(lengths: np.ndarray, pieces: list[bytes], capacity: int) -> np.ndarray:
+    """As ``pack_lengths``, with equal pieces in different sequences: all first copies are packed,
+    then all second ones, and so on. Suits few copies of each piece, as each round opens sequences."""
+    seen: Counter[bytes] = Counter()
+    copy = np.empty(len(pieces), np.int64)
+    for at, piece in enumerate(pieces):
+        copy[at] = seen[piece]
+        seen[piece] += 1
+    placed, opened = np.empty(len(lengths), np.int64), 0
+    for number in range(int(copy.max()) + 1):
+        placed[copy == number] = opened + pack_lengths(lengths[copy == number], capacity)
+        opened = int(placed[copy == number].max()) + 1
+    return placed
+
+
 def pack_documents(
-    docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int = 1
+    docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int = 1, copies_apart: bool = False
 ) -> DataFrame:
     """Pack every document of ``docs`` (``doc_id``, ``text``) into sequences of tokens.
 
@@ -94,7 +110,8 @@ def pack_documents(
     piece (from 0), start (ids of the document before it), length, ids (little-endian
     unsigned 32-bit), sequence_id and offset in the sequence. A null or blank text is the end
     id alone; repeated rows are packed as often as they occur; a null doc_id stays null; an
-    empty table gives no rows; other columns are ignored.
+    empty table gives no rows; other columns are ignored. With ``copies_apart`` no sequence holds
+    a document twice.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,7 +123,10 @@ def pack_documents(
         def close() -> pa.RecordBatch:
             nonlocal sequence
             lengths = np.array([row[3] for row in window], np.int64)
-            placed = pack_lengths(lengths, capacity)
+            if copies_apart:
+                placed = pack_apart(lengths, [row[4] for row in window], capacity)
+            else:
+                placed = pack_lengths(lengths, capacity)
             ids = sequence + placed
             sequence += int(placed.max()) + 1
             columns = [*zip(*window, strict=True), ids, _offsets(placed, lengths)]
