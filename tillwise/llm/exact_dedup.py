@@ -107,5 +107,6 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
     own = key(
         F.col("doc_id").cast("long"), F.length(whole_text(F.col("text"))), F.sha2(normalised(F.col("text")), 256)
     )
-    marked = docs.withColumn("_document", own).join(stay, "_document", "left_semi")
-    return marked.dropDuplicates(["_document"]).select(*docs.columns)
+    # The caller's columns stay together, so that none can clash with the key.
+    marked = docs.select(own.alias("_document"), F.struct("*").alias("row")).join(stay, "_document", "left_semi")
+    return marked.dropDuplicates(["_document"]).select("row.*")
