@@ -25,7 +25,10 @@ from tillwise.tables import read_table
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality network, trained on the folder's labels, finds good."""
     net = train_quality(docs, read_table(spark, sf_dir, "labels").filter(~held_out()))
-    return score_quality(docs, net, keep=tuple(docs.columns)).filter("score >= 0.5").select(*docs.columns)
+    # The text is scored; all other columns stay together, so that none can clash with the score.
+    others = [c for c in docs.columns if c != "text"]
+    scored = score_quality(docs.select("text", F.struct(*others).alias("row")), net, keep=("text", "row"))
+    return scored.filter("score >= 0.5").select(*["text" if c == "text" else f"row.`{c}`" for c in docs.columns])
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,13 +41,18 @@ def _own_key() -> Column:
     return F.xxhash64("text")
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Each document's key, and all its columns as one, so that none can clash with others."""
+    return docs.select(_own_key().alias("_key"), F.struct("*").alias("row"))
+
+
 def keep_unlike(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, that of the smallest doc_id, of each group of near copies."""
     copies = near_copies(docs.withColumn("doc_id", _own_key()), shingle_words=3, max_bits=2)
     ids = docs.select(_own_key().alias("_key"), F.col("doc_id").alias("_id"))
     first = F.min(F.struct(F.col("_id").isNull(), "_id", "_key"))["_key"]
     stay = copies.join(ids, F.col("doc_id") == F.col("_key")).groupBy("component_id").agg(first.alias("_stays"))
-    return docs.join(stay, _own_key() == F.col("_stays"), "left_semi")
+    return _keyed(docs).join(stay, F.col("_key") == F.col("_stays"), "left_semi").select("row.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,13 +62,14 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     times = taken.groupBy(F.col("doc_id").alias("_mixed")).agg(
         F.ceil(F.sum("taken") / F.sum("size")).cast("int").alias("_times")
     )
-    copies = F.explode(F.sequence(F.lit(1), "_times"))
-    return docs.join(times, _own_key() == F.col("_mixed")).withColumn("_copy", copies).select(*docs.columns)
+    copies = F.explode(F.sequence(F.lit(1), "_times")).alias("_copy")
+    return _keyed(docs).join(times, F.col("_key") == F.col("_mixed")).select("row", copies).select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of all documents with their token ids and places in the sequences."""
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """The pieces of all documents with their token ids and places in the sequences, none of which
+    holds a document twice."""
+    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), copies_apart=True)
 
 
 STAGES = [
