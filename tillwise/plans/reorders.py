@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -85,7 +85,7 @@ def _features(pairs: DataFrame) -> DataFrame:
     return pairs.select(*PAIR, "prior_orders", *[c.cast("double").alias(f"x_{name}") for name, c in columns.items()])
 
 
-def fit_reorders(known: DataFrame) -> Pipeline:
+def fit_reorders(known: DataFrame) -> PipelineModel:
     """A logistic model of ``bought`` over the features of candidate pairs."""
     inputs = [c for c in known.columns if c.startswith("x_")]
     return Pipeline(stages=[
@@ -95,7 +95,7 @@ def fit_reorders(known: DataFrame) -> Pipeline:
     ]).fit(known)
 
 
-def _scored(model, pairs: DataFrame) -> DataFrame:
+def _scored(model: PipelineModel, pairs: DataFrame) -> DataFrame:
     return model.transform(pairs).withColumn("probability", vector_to_array("probability")[1])
 
 
