@@ -25,11 +25,15 @@ def salted_lookup(facts: DataFrame, lookup: DataFrame, fact_key: str, lookup_key
     the same sub-keys. Returns the facts' columns plus the lookup's other columns.
     """
     hashed = salt_by if salt_by is not None else [F.col(c) for c in facts.columns]
-    salted_facts = facts.withColumn("_salt", F.pmod(F.xxhash64(*hashed), F.lit(salts)).cast("int"))
-    spread = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    cond = (salted_facts[fact_key] == spread[lookup_key]) & (salted_facts["_salt"] == spread["_salt"])
-    joined = salted_facts.join(spread, cond, how)
-    keep = [salted_facts[c] for c in facts.columns] + [
-        spread[c] for c in lookup.columns if c != lookup_key and c not in facts.columns
+    salted_facts = facts.withColumn("_salt", F.pmod(F.xxhash64(*hashed), F.lit(salts)).cast("int")).alias("_facts")
+    spread = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))).alias("_lookup")
+
+    # By qualified name, as both sides may stem from one table.
+    def of(side: str, column: str) -> Column:
+        return F.col(f"{side}.`{column}`")
+
+    cond = (of("_facts", fact_key) == of("_lookup", lookup_key)) & (of("_facts", "_salt") == of("_lookup", "_salt"))
+    keep = [of("_facts", c) for c in facts.columns] + [
+        of("_lookup", c) for c in lookup.columns if c != lookup_key and c not in facts.columns
     ]
-    return joined.select(*keep)
+    return salted_facts.join(spread, cond, how).select(*keep)
