@@ -8,6 +8,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from tillwise.llm.exact_dedup import drop_exact_copies, exact_copies
+from tillwise.llm.groups import beside_group
 from tillwise.llm.simhash import fingerprint, near_copies
 from tillwise.llm.substring_dedup import _suspects, remove_repeated_passages
 
@@ -98,3 +99,11 @@ def test_copies_of_one_text_have_keys_of_their_own(spark):
     every_cell = np.full(1 << 19, 255, np.uint8)
     known = _suspects(docs, 13, 22, every_cell).filter("known IS NOT NULL")
     assert known.count() == known.select("key_a", "key_b").distinct().count() == 19
+
+
+def test_a_large_group_meets_its_row_in_many_parts(spark):
+    rows = spark.range(3000).select("id", F.when(F.col("id") < 2000, 0).otherwise(F.col("id")).alias("key"))
+    groups = rows.groupBy("key").count()
+    got = beside_group(rows, groups, "key", F.col("id"))
+    assert got.columns == ["key", "id", "count"] and got.count() == 3000
+    assert got.where("key = 0 AND count = 2000").count() == 2000 and got.where("key > 0 AND count = 1").count() == 1000

@@ -14,6 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.llm.groups import beside_group
 from tillwise.llm.text import whole_text
 from tillwise.session import checkpoint_dir
 
@@ -86,7 +87,7 @@ def exact_copies(docs: DataFrame, fingerprint: Callable[[Column], Column] = F.xx
     groups = rows.groupBy("recipe").agg(best, F.sum("copies").alias("group_size"))
     first = (F.col("copy") == 1) & (F.col("n_chars") == -F.col("best.shorter"))
     return (
-        rows.join(groups, "recipe")
+        beside_group(rows, groups, "recipe", F.col("doc_id"))
         .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
         .select(
             "doc_id", F.col("best.doc_id").alias("keep_id"), "group_size",

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.llm.components import components
+from tillwise.llm.groups import beside_group
 from tillwise.llm.text import whole_text
 from tillwise.session import checkpoint_dir
 
@@ -121,10 +122,10 @@ def near_copies(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> D
         marks, "fingerprint"
     )
     firsts = members.groupBy("component").agg(F.min("first").alias("reached"))
-    linked = members.join(firsts, "component").select("fingerprint", "reached")
+    linked = beside_group(members, firsts, "component", F.col("fingerprint")).select("fingerprint", "reached")
     named = marks.join(linked, "fingerprint", "left").select(
         "fingerprint", F.coalesce("reached", "first").alias("component_id")
     )
-    return rows.join(named, "fingerprint").select(
+    return beside_group(rows, named, "fingerprint", F.col("doc_id")).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
