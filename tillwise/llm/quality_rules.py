@@ -101,8 +101,10 @@ def _beside(rows: DataFrame, estimates: DataFrame, how: str) -> DataFrame:
     return rows.join(spread, ["stratum", "salt"], how)
 
 
-def _distance(rows: DataFrame, centre: DataFrame) -> DataFrame:
-    """Add ``distance``, squared, from the stratum's means and covariances (by Cholesky)."""
+def _distance(rows: DataFrame, centre: DataFrame, unbounded: tuple[str, ...] = ()) -> DataFrame:
+    """Add ``distance``, squared, from the stratum's means and covariances (by Cholesky).
+
+    A statistic named in ``unbounded`` counts as usual wherever it lies above its mean."""
     joined = _beside(rows, centre, "left")
     names, root, solved = list(LEAST_SPREAD), {}, {}
     for i, a in enumerate(names):
@@ -112,7 +114,9 @@ def _distance(rows: DataFrame, centre: DataFrame) -> DataFrame:
             joined = joined.withColumn(f"_r_{a}_{b}", F.sqrt(rest) if a == b else rest / root[b, b])
             root[a, b] = F.col(f"_r_{a}_{b}")
         known = sum((root[a, c] * solved[c] for c in names[:i]), F.lit(0.0))
-        joined = joined.withColumn(f"_s_{a}", (F.col(a) - F.col(f"mean_{a}") - known) / root[a, a])
+        off = F.col(a) - F.col(f"mean_{a}")
+        off = F.least(off, F.lit(0.0)) if a in unbounded else off
+        joined = joined.withColumn(f"_s_{a}", (off - known) / root[a, a])
         solved[a] = F.col(f"_s_{a}")
     return joined.select(*rows.columns, sum((s * s for s in solved.values()), F.lit(0.0)).alias("distance"))
 
@@ -166,7 +170,8 @@ def judge_quality(docs: DataFrame, min_words: int = 50, max_repeated: float = 0.
     ).checkpoint()
     centre = covariance_core(rows.filter("NOT base_failed").select("stratum", "salt", *LEAST_SPREAD))
     usual = F.coalesce(F.col("distance") <= _above(REJECTED_TAIL), F.lit(True))
-    return _distance(rows, centre).select(
+    # A book among short notes is no junk, so only missing length counts.
+    return _distance(rows, centre, unbounded=("length",)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         F.when(~F.col("base_failed"), F.col("distance")).alias("distance"),
         (~F.col("base_failed") & usual).alias("kept"),
