@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, fields
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -40,21 +41,27 @@ class ByteNet:
         scales = (0.5, 0.1, 0.0, 0.1, 0.0)
         return cls(*(draw(0, s, shape).astype(np.float32) for s, shape in zip(scales, shapes, strict=True)))
 
-    def strongest(self, text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each filter's strongest answer, the chunk that gave it, and the padded bytes."""
+    def strongest(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """Each filter's strongest answer and the chunk that gave it; long texts are read part by part."""
+        answers, chunks = self._strongest_of(text[: _BYTES_AT_ONCE + STRIDE])
+        for start in range(_BYTES_AT_ONCE, len(text) - STRIDE, _BYTES_AT_ONCE):
+            more, seen = self._strongest_of(text[start : start + _BYTES_AT_ONCE + STRIDE])
+            chunks = np.where((more > answers)[:, None], seen, chunks)
+            answers = np.maximum(answers, more)
+        return answers, chunks
+
+    def _strongest_of(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
         size = max(2, -(-len(text) // STRIDE))
         data = np.frombuffer(text.ljust(size * STRIDE, b"\0"), np.uint8)
         strides = self.letters[data].reshape(size, -1)
         half = STRIDE * DEPTH
         answers = strides[:-1] @ self.filters[:half] + strides[1:] @ self.filters[half:]
         best = answers.argmax(0)
-        return answers[best, np.arange(FILTERS)] + self.bias, best, data
+        return answers[best, np.arange(FILTERS)] + self.bias, data[best[:, None] * STRIDE + np.arange(2 * STRIDE)]
 
     def probability(self, text: bytes) -> float:
-        """Probability that the text is good; long texts are read part by part."""
-        step = _BYTES_AT_ONCE
-        parts = [self.strongest(text[i : i + step + STRIDE])[0] for i in range(0, max(len(text), 1), step)]
-        return float(_logistic(np.tanh(np.max(parts, 0)) @ self.out + self.out_bias[0]))
+        """Probability that the text is good."""
+        return float(_logistic(np.tanh(self.strongest(text)[0]) @ self.out + self.out_bias[0]))
 
 
 def _logistic(x: np.ndarray) -> np.ndarray:
@@ -66,12 +73,12 @@ def fit(texts: list[bytes], labels: np.ndarray, passes: int = 12, seed: int = 0)
     net, rng = ByteNet.fresh(seed), np.random.default_rng(seed)
     names = [field.name for field in fields(net)]
     mean, square = ({n: np.zeros_like(getattr(net, n)) for n in names} for _ in range(2))
-    step, half = 0, np.arange(2 * STRIDE)
+    step = 0
     for turn in range(passes):
         for batch in np.array_split(rng.permutation(len(texts)), max(1, len(texts) // 32)):
             slope = {n: np.zeros_like(getattr(net, n)) for n in names}
             for i in batch:
-                answer, best, data = net.strongest(texts[i])
+                answer, seen = net.strongest(texts[i])
                 pooled = np.tanh(answer)
                 error = _logistic(pooled @ net.out + net.out_bias[0]) - labels[i]
                 slope["out"] += error * pooled
@@ -79,7 +86,6 @@ def fit(texts: list[bytes], labels: np.ndarray, passes: int = 12, seed: int = 0)
                 back = error * net.out * (1 - pooled**2)
                 slope["bias"] += back
                 # Only the chunk that gave the strongest answer learns.
-                seen = data[best[:, None] * STRIDE + half]
                 slope["filters"] += (net.letters[seen].reshape(FILTERS, -1) * back[:, None]).T
                 np.add.at(slope["letters"], seen, net.filters.T.reshape(FILTERS, -1, DEPTH) * back[:, None, None])
             step += 1
@@ -93,11 +99,21 @@ def fit(texts: list[bytes], labels: np.ndarray, passes: int = 12, seed: int = 0)
     return net
 
 
-def train_quality(docs: DataFrame, labels: DataFrame, rows: int = 3000, seed: int = 0) -> ByteNet | None:
+def train_quality(docs: DataFrame, labels: DataFrame, rows: int = 3000, seed: int = 0,
+                  max_bytes: int = 256 << 20) -> ByteNet | None:
     """Fit the network on at most ``rows`` labelled documents (``labels``: doc_id, quality).
 
-    None if the sample doesn't hold both kinds."""
-    sample = labelled_sample(docs, labels, "quality", rows, seed).orderBy(F.xxhash64("text")).collect()
+    Their texts are held in the driver's memory, so the longest are left out where all together
+    exceed ``max_bytes``. None if the sample doesn't hold both kinds."""
+    drawn = labelled_sample(docs, labels, "quality", rows, seed).withColumn("bytes", F.octet_length("text")).persist()
+    try:
+        sizes = sorted(row["bytes"] for row in drawn.select("bytes").collect())
+        fitting = [size for size, total in zip(sizes, accumulate(sizes), strict=True) if total <= max_bytes]
+        # Texts as long as the first one that doesn't fit go together, whatever their order.
+        limit = sizes[len(fitting)] if len(fitting) < len(sizes) else float("inf")
+        sample = drawn.where(F.col("bytes") < limit).orderBy(F.xxhash64("text")).collect()
+    finally:
+        drawn.unpersist()
     marks = np.array([row["label"] for row in sample], np.float32)
     if len(set(marks.tolist())) < 2:
         return None
