@@ -3,14 +3,13 @@
 import random
 import re
 
-import numpy as np
 import xxhash
 from pyspark.sql import functions as F
 
 from tillwise.llm.exact_dedup import drop_exact_copies, exact_copies
 from tillwise.llm.groups import beside_group
 from tillwise.llm.simhash import fingerprint, near_copies
-from tillwise.llm.substring_dedup import _suspects, remove_repeated_passages
+from tillwise.llm.substring_dedup import _in_blocks, _suspects, remove_repeated_passages
 
 ODD = [(1, None), (2, ""), (3, " \n\t"), (None, "a b"), (None, "a b"), (4, "a  b"), (5, "a b"), (5, "ab")]
 
@@ -88,17 +87,18 @@ def test_repeated_passages_match_all_windows(table):
         gone = {k + j for k in range(len(w) - 12) for j in range(13)
                 if first[tuple(w[k : k + 13])] < (1e9 if i is None else i)}
         want.append((i, len(w), len(gone), " ".join(x for k, x in enumerate(w) if k not in gone)))
-    got = [tuple(r) for r in remove_repeated_passages(table(rows)).collect()]
-    assert sorted(got, key=repr) == sorted(want, key=repr)
+    for block_bytes in (1 << 25, 1000):
+        got = [tuple(r) for r in remove_repeated_passages(table(rows), block_bytes=block_bytes).collect()]
+        assert sorted(got, key=repr) == sorted(want, key=repr)
     assert remove_repeated_passages(table([])).count() == 0
 
 
-def test_copies_of_one_text_have_keys_of_their_own(spark):
-    rows = [(" ".join(map(str, range(30))), doc, 77) for doc in range(20)]
-    docs = spark.createDataFrame(rows, "text string, doc long, mark long").coalesce(1)
-    every_cell = np.full(1 << 19, 255, np.uint8)
-    known = _suspects(docs, 13, 22, every_cell).filter("known IS NOT NULL")
-    assert known.count() == known.select("key_a", "key_b").distinct().count() == 19
+def test_the_sketch_grows_with_the_texts(table):
+    for n_docs in (40, 400):
+        rows = [(doc, " ".join(f"{doc}-{word}" for word in range(212))) for doc in range(n_docs)]
+        texts, blocks = _in_blocks(table(rows), 1 << 14)
+        passing = _suspects(texts, 13, blocks, slice_bits=16).filter("known IS NULL").count()
+        assert blocks >= n_docs // 20 and passing < 0.1 * 200 * n_docs
 
 
 def test_a_large_group_meets_its_row_in_many_parts(spark):

@@ -36,6 +36,10 @@ class Stretch:
         self._start = np.r_[0, ends[:-1] + 1][: len(words) - length + 1]
         self._end = ends[length - 1 :]
 
+    def __len__(self) -> int:
+        """Number of windows."""
+        return len(self._start)
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each window; equal windows have equal hashes."""
         size = 1 << max(16, len(self._text).bit_length())
