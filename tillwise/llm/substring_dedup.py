@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from tillwise.llm.text import whole_text
 from tillwise.llm.windows import Stretch, stretches
 
-BLOCK_BYTES = 1 << 25
-SLICE_BITS = 27  # four cells for each byte of a block: some 24 for a window
+BLOCK_BYTES = 1 << 23
+SLICE_BITS = 25  # four cells for each byte of a block: some 24 for a window
 ROWS_AT_ONCE = 200_000
 _LAST = (1 << 63) - 1  # stands for a null doc_id: after all others
 
