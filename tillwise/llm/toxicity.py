@@ -34,15 +34,15 @@ YOU = (
     "you", "your", "yours", "yourself", "du", "dich", "dir", "dein", "tu", "te", "toi", "ton",
     "vous", "usted", "ustedes",
 )
-MAX_STEMS = 64
 FEATURES = [
     "insults", "slurs", "stems", "aimed", "capitals", "marks", "disguised", "n_words", "insult_count"
 ]
 
 
 def learn_stems(sample: DataFrame) -> list[str]:
-    """At most MAX_STEMS beginnings of words (3 to 8 letters) that labelled toxic texts hold and
-    others almost never do, from the bounded ``sample`` (``text``, ``label``).
+    """All beginnings of words (3 to 8 letters) that at least four labelled toxic texts hold and
+    others almost never do, from the bounded ``sample`` (``text``, ``label``). Each language's
+    insults count on their own evidence, however many other languages have.
 
     Near copies would pass their every rare word off as an insult, so of the texts that share
     the least hash of their long words only one counts."""
@@ -60,12 +60,12 @@ def learn_stems(sample: DataFrame) -> list[str]:
         .select("text_id", "label", F.explode(stems).alias("stem")).distinct()
         .groupBy("stem").agg(F.sum("label").alias("toxic"), F.count(F.lit(1)).alias("texts"))
         .filter("toxic >= 4 AND toxic >= 0.9 * texts")
-        .orderBy(F.desc("toxic"), F.length("stem").desc(), "stem").limit(20 * MAX_STEMS)
+        .orderBy(F.desc("toxic"), F.length("stem").desc(), "stem")
     )
     chosen: list[str] = []
     for row in counted.collect():
         stem = row["stem"]
-        if len(chosen) < MAX_STEMS and not any(c.startswith(stem) or stem.startswith(c) for c in chosen):
+        if not any(c.startswith(stem) or stem.startswith(c) for c in chosen):
             chosen.append(stem)
     return sorted(chosen)
 
