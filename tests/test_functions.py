@@ -2,7 +2,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from tillwise.functions import days_ago_date, exact_sum, sanitize_text, seeded_uniform
+from tillwise.functions import days_ago_date, exact_sum, feature_map, sanitize_text, seeded_uniform
+from tillwise.plans.quality import preview
 
 
 def test_sanitize_text_edges_commas_and_nulls(spark):
@@ -42,3 +43,15 @@ def test_exact_sum_ignores_order(spark):
     b = df.orderBy(F.rand(3)).repartition(7).agg(exact_sum("x")).first()[0]
     assert a == b
     assert abs(a - sum(values)) < 1e-6
+
+
+def test_feature_map_holds_each_value_as_text(spark):
+    rows = spark.createDataFrame([(3, 1.5), (None, 2.0)], "recency int, monetary double")
+    got = [r[0] for r in rows.select(feature_map("recency", "monetary")).collect()]
+    assert got == [{"recency": "3", "monetary": "1.5"}, {"recency": None, "monetary": "2.0"}]
+
+
+def test_preview_takes_the_first_rows_in_order(spark):
+    rows = spark.range(50).repartition(4)
+    assert [r.id for r in preview(rows, [F.desc("id")], 3).collect()] == [49, 48, 47]
+    assert preview(rows.limit(0), ["id"]).count() == 0
