@@ -2,6 +2,7 @@
 
 import os
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tillwise.plans import reorders
@@ -36,3 +37,18 @@ def test_candidates_count_copies_once_and_skip_unknown_orders(spark, workdir):
         spark.createDataFrame(lines, "order_id long, product_id long"), workdir,
     )
     assert sorted(map(tuple, got.collect())) == [(7, 5, 2, 0.0), (7, 6, 1, 0.0)]
+
+
+def test_predictions_work_in_a_session_that_observed_rows(spark, workdir):
+    seen = Observation("seen")
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("rows")).collect()
+    assert seen.get == {"rows": 3}
+    orders = [(user * 10 + number, user, kind, number) for user in range(60)
+              for number, kind in enumerate(["prior"] * 3 + ["train" if user % 3 else "test"], 1)]
+    lines = [(order, product) for order, *_ in orders for product in range(6) if (order * 7 + product * 3) % 5 < 3]
+    got = reorders.predict_from_orders(
+        spark.createDataFrame(orders, "order_id long, user_id long, eval_set string, order_number int"),
+        spark.createDataFrame(lines, "order_id long, product_id long"), workdir,
+    ).collect()
+    assert len({row["user_id"] for row in got}) == 20
+    assert all(0 <= row["probability"] <= 1 for row in got)

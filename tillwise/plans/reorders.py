@@ -130,8 +130,10 @@ def predict_from_orders(cart_orders: DataFrame, order_lines: DataFrame, output_d
         ).first()
         if lowest == highest:
             return ahead.select(*PAIR, "prior_orders", F.lit(mean or 0.0).alias("probability"))
-        model = fit_reorders(known.where("NOT held"))
-        model.write().overwrite().save(os.path.join(output_dir, "model"))
+        stored = os.path.join(output_dir, "model")
+        fit_reorders(known.where("NOT held")).write().overwrite().save(stored)
+        # The fitted model holds its training summary and with it the session, which tasks can't be sent.
+        model = PipelineModel.load(stored)
         model_error(_scored(model, known.where("held"))).write.mode("overwrite").parquet(
             os.path.join(output_dir, "error")
         )
