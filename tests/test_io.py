@@ -109,3 +109,23 @@ def test_json_values_of_the_wrong_kind_are_null(spark, workdir):
     assert got == [
         ("1", dt.date(2024, 2, 29), 7, " caf\u00e9 ", 1, 2.0), (None,) * 6, ("3", None, None, "", None, None),
     ]
+
+
+def test_single_file_is_written_by_several_tasks_in_order(spark, workdir, monkeypatch):
+    writers, write = [], K.write_csv
+    monkeypatch.setattr(K, "write_csv", lambda df, *rest, **named: (
+        writers.append(df.rdd.getNumPartitions()), write(df, *rest, **named))[1])
+    path = os.path.join(workdir, "many.csv")
+    with open(os.path.join(workdir, ".many.csv.crc"), "w") as f:
+        f.write("checksum of an earlier file")
+    df = spark.range(0, 40, 1, 4).selectExpr("CAST(id AS STRING) AS ID", "IF(id % 2 = 0, 'a,b', NULL) AS `TEXT,1`")
+    assert K.write_single_csv(df.where("ID < 10 OR ID >= 20"), path) == 30
+    assert writers == [4]
+    with open(path) as f:
+        lines = f.read().split("\n")
+    kept = [n for n in range(40) if n < 10 or n >= 20]
+    assert lines == ['ID,"TEXT,1"', *(f'{n},"a,b"' if n % 2 == 0 else f"{n}," for n in kept), ""]
+    assert K.read_csv_file(spark, path).count() == 30
+    assert K.write_single_csv(df.where("ID < 0"), path) == 0
+    with open(path) as f:
+        assert f.read() == 'ID,"TEXT,1"\n'
