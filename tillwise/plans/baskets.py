@@ -1,7 +1,7 @@
 """Basket analysis jobs: transactions, itemsets, rules, scores and ranks from a data folder.
 
-Which cross-sell rules are worth the most? Baskets are mined with FP-Growth,
-each rule is scored by its consequent's profit times its confidence, and both
+Which cross-sell rules are worth the most? Baskets are mined for
+frequent sets, each rule is scored by its consequent's profit times its confidence, and both
 itemsets and rules are ranked consecutively.
 """
 
