@@ -52,3 +52,19 @@ def test_predictions_work_in_a_session_that_observed_rows(spark, workdir):
     ).collect()
     assert len({row["user_id"] for row in got}) == 20
     assert all(0 <= row["probability"] <= 1 for row in got)
+
+
+def test_orders_are_joined_to_their_lines_once(spark):
+    # Several steps read the pairs of users and products, which are made once and stored.
+    orders = [(1, 7, "prior", 1), (2, 7, "prior", 2), (3, 7, "train", 3), (4, 8, "prior", 1), (5, 8, "test", 2)]
+    lines = [(1, 5), (2, 5), (2, 6), (3, 5), (4, 5), (5, 6)]
+    history = reorders.order_history(
+        spark.createDataFrame(orders, "order_id long, user_id long, eval_set string, order_number int"),
+        spark.createDataFrame(lines, "order_id long, product_id long"),
+    )
+    pairs, products = reorders.candidates(
+        history, spark.createDataFrame(orders, "order_id long, user_id long, eval_set string, order_number int")
+    )
+    assert pairs.inputFiles() and products.inputFiles() == pairs.inputFiles()
+    got = {(r["user_id"], r["product_id"]): (r["prior_orders"], r["known"], r["ahead"], r["bought"]) for r in pairs.collect()}
+    assert got == {(7, 5): (2, True, False, 1.0), (7, 6): (1, True, False, 0.0), (8, 5): (1, False, True, 0.0)}

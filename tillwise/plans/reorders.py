@@ -28,33 +28,43 @@ PAIR = ["user_id", "product_id"]
 
 def order_history(cart_orders: DataFrame, order_lines: DataFrame) -> DataFrame:
     """Lines with their order's user, ``eval_set`` and number; copies count once and lines of
-    unknown orders are left out."""
+    unknown orders are left out. Lines move once, by order, for both steps."""
     orders = cart_orders.select("order_id", "user_id", "eval_set", "order_number").dropDuplicates(["order_id"])
-    lines = order_lines.select("order_id", "product_id").distinct()
+    lines = order_lines.select("order_id", "product_id").repartition("order_id").distinct()
     return lines.join(orders, "order_id")
 
 
-def candidates(history: DataFrame, cart_orders: DataFrame) -> DataFrame:
-    """Features of each pair of a user and a product on the user's prior orders.
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    """Rows written once, as several steps read them."""
+    path = scratch_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
 
-    They say how often and how lately the user bought the product, how much the user tends to
-    repeat, and how often others repeat the product.
+
+def candidates(history: DataFrame, cart_orders: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each pair of a user and a product on the user's prior orders, and how often products are repeated.
+
+    Pairs say how often and how lately the user bought the product, how much the user tends to
+    repeat, whether the user's next order is known ('train') or ahead ('test'), and whether the
+    product is ``bought`` on a known one.
     """
-    prior = history.where("eval_set = 'prior'")
-    pairs = prior.groupBy(*PAIR).agg(
-        F.count(F.lit(1)).alias("prior_orders"),
-        F.min("order_number").alias("first"), F.max("order_number").alias("last"),
-    )
-    orders = cart_orders.where("eval_set = 'prior'").select("order_id", "user_id", "order_number").distinct()
+    prior = F.when(F.col("eval_set") == "prior", F.col("order_number"))
+    pairs = _stored(history.where("eval_set IN ('prior', 'train')").groupBy(*PAIR).agg(
+        F.count(prior).alias("prior_orders"), F.min(prior).alias("first"), F.max(prior).alias("last"),
+        F.max((F.col("eval_set") == "train").cast("double")).alias("bought"),
+    ).where("prior_orders > 0"), "pairs")
+    orders = cart_orders.select("order_id", "user_id", "eval_set", "order_number").distinct()
+    number = F.when(F.col("eval_set") == "prior", F.col("order_number"))
     totals = orders.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("orders"), F.max("order_number").alias("latest")
+        F.count(number).alias("orders"), F.max(number).alias("latest"),
+        F.max(F.col("eval_set") == "train").alias("known"), F.max(F.col("eval_set") == "test").alias("ahead"),
     )
     users = pairs.groupBy("user_id").agg(
         F.avg("prior_orders").alias("user_repeats"), F.count(F.lit(1)).alias("user_products")
     )
-    chances = pairs.join(totals, "user_id").join(users, "user_id").withColumn(
+    chances = _stored(pairs.join(totals.join(users, "user_id"), "user_id").withColumn(
         "chances", F.col("latest") - F.col("first") + 1
-    )
+    ), "chances")
     # How often a product is bought again when it could have been, drawn to the overall share
     # where few users know it.
     again, could = F.sum(F.col("prior_orders") - 1), F.sum(F.col("chances") - 1)
@@ -62,11 +72,12 @@ def candidates(history: DataFrame, cart_orders: DataFrame) -> DataFrame:
     products = chances.groupBy(F.col("product_id").alias("product")).agg(
         again.alias("again"), could.alias("could")
     ).select("product", ((F.col("again") + 20 * overall) / (F.col("could") + 20)).alias("product_repeats"))
-    return salted_lookup(chances, products, "product_id", "product", "inner")
+    return chances, products
 
 
-def _features(pairs: DataFrame) -> DataFrame:
+def _features(pairs: DataFrame, products: DataFrame) -> DataFrame:
     """Model inputs from the counts of ``candidates``."""
+    pairs = salted_lookup(pairs, products, "product_id", "product", "inner")
     share = F.col("prior_orders") / F.col("orders")
     since = (F.col("latest") - F.col("last")).cast("double")
     columns = {
@@ -82,7 +93,7 @@ def _features(pairs: DataFrame) -> DataFrame:
         "product_repeats": F.log(F.col("product_repeats") + 1e-4),
         "product_share": F.col("product_repeats"),
     }
-    return pairs.select(*PAIR, "prior_orders", *[c.cast("double").alias(f"x_{name}") for name, c in columns.items()])
+    return pairs.select(*PAIR, "prior_orders", "bought", *[c.cast("double").alias(f"x_{name}") for name, c in columns.items()])
 
 
 def fit_reorders(known: DataFrame) -> PipelineModel:
@@ -116,14 +127,11 @@ def predict_from_orders(cart_orders: DataFrame, order_lines: DataFrame, output_d
     learn from (or of one outcome only), every candidate gets the mean outcome, 0 if unknown.
     """
     history = order_history(cart_orders, order_lines)
-    pairs = _features(candidates(history, cart_orders))
-    kinds = cart_orders.where("eval_set IN ('train', 'test')").select("user_id", "eval_set").distinct()
-    bought = history.where("eval_set = 'train'").select(*PAIR, F.lit(1.0).alias("bought")).distinct()
-    known = (
-        pairs.join(kinds.where("eval_set = 'train'"), "user_id", "left_semi").join(bought, PAIR, "left")
-        .fillna({"bought": 0.0}).withColumn("held", F.pmod(F.xxhash64(F.lit(seed), "user_id"), F.lit(HELD_OUT)) == 0)
+    pairs, products = candidates(history, cart_orders)
+    known = _features(pairs.where("known"), products).withColumn(
+        "held", F.pmod(F.xxhash64(F.lit(seed), "user_id"), F.lit(HELD_OUT)) == 0
     ).persist()
-    ahead = pairs.join(kinds.where("eval_set = 'test'"), "user_id", "left_semi")
+    ahead = _features(pairs.where("ahead"), products)
     try:
         lowest, highest, mean = known.where("NOT held").agg(
             F.min("bought"), F.max("bought"), F.avg("bought")
