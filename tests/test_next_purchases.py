@@ -69,3 +69,10 @@ def test_new_products_run_out_and_start_from_nothing(spark):
     assert got.where("user_id = 1").select("rank", "product_id").collect() == [(0, 30)]
     assert got.where("user_id = 2").count() == 2
     assert next_purchases.new_products(orders, lines.where(F.lit(False))).count() == 0
+
+
+def test_first_purchases_are_made_once_and_stored(spark):
+    orders = spark.createDataFrame([(1, 1, "prior", 1), (2, 1, "test", 2), (3, 2, "prior", 1)], ORDERS)
+    got = next_purchases.new_products(orders, spark.createDataFrame([(1, 10), (3, 20)], LINES))
+    assert [tuple(r)[:3] for r in got.collect()] == [(1, 0, 20)]
+    assert any("purchases-" in file for file in got.inputFiles())

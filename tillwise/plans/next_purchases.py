@@ -9,7 +9,7 @@ from tillwise.operators.joins import salted_lookup
 from tillwise.operators.ranking import consecutive_rank
 from tillwise.plans.etl import read_raw
 from tillwise.plans.reorders import order_history
-from tillwise.session import checkpoint_dir
+from tillwise.session import checkpoint_dir, stored
 
 # A product's own counts outweigh its share of all orders from so many chances on.
 FEW_CHANCES = 20
@@ -57,16 +57,22 @@ def follow_up_purchases(spark: SparkSession, folder: str, min_support: float = 0
     return follow_ups(history, min_support, min_confidence)
 
 
-def first_purchase_chances(history: DataFrame) -> DataFrame:
+def first_purchases(history: DataFrame) -> DataFrame:
+    """Each pair of a user and a product: its first order, its lines, and the user's first and last order."""
+    span = Window.partitionBy("user_id")
+    firsts = history.groupBy("user_id", "product_id").agg(
+        F.min("order_number").alias("bought"), F.max("order_number").alias("latest"), F.count(F.lit(1)).alias("lines")
+    )
+    return firsts.withColumn("start", F.min("bought").over(span)).withColumn("end", F.max("latest").over(span))
+
+
+def first_purchase_chances(firsts: DataFrame) -> DataFrame:
     """product_id and chance: how likely a user without the product is to buy it in an order.
 
     Every order after a user's first one is a chance for each product the user doesn't have yet.
     They are counted from the totals of all users, less the orders of those who have the product.
+    ``firsts`` are the ``first_purchases``.
     """
-    span = Window.partitionBy("user_id")
-    firsts = history.groupBy("user_id", "product_id").agg(
-        F.min("order_number").alias("bought"), F.max("order_number").alias("latest"), F.count(F.lit(1)).alias("lines")
-    ).withColumn("start", F.min("bought").over(span)).withColumn("end", F.max("latest").over(span))
     spans = firsts.select("user_id", (F.col("end") - F.col("start")).alias("chances")).distinct()
     chances = spans.agg(F.sum("chances")).scalar()
     orders = spans.agg(F.sum(F.col("chances") + 1)).scalar()
@@ -87,12 +93,12 @@ def new_products(cart_orders: DataFrame, order_lines: DataFrame, n: int = 10) ->
     are looked up: the work grows with the purchases, not with users times products. Lines of the
     coming ('test') orders are never read. Fewer rows come only if a user has nearly everything.
     """
-    prior = order_history(cart_orders.where("eval_set = 'prior'"), order_lines)
+    firsts = stored(first_purchases(order_history(cart_orders.where("eval_set = 'prior'"), order_lines)), "purchases")
     ranked = consecutive_rank(
-        first_purchase_chances(prior), [F.desc("chance"), F.asc("product_id")], "place"
+        first_purchase_chances(firsts), [F.desc("chance"), F.asc("product_id")], "place"
     )
     coming = cart_orders.where("eval_set = 'test'").select("user_id").distinct()
-    bought = prior.join(coming, "user_id", "left_semi").select("user_id", "product_id").distinct()
+    bought = firsts.join(coming, "user_id", "left_semi").select("user_id", "product_id")
     places = coming.join(bought.groupBy("user_id").agg(F.count(F.lit(1)).alias("has")), "user_id", "left").select(
         "user_id", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("has", F.lit(0)) + n - 1)).alias("place")
     )

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillwise.operators.joins import salted_lookup
 from tillwise.plans.etl import read_raw
-from tillwise.session import scratch_path
+from tillwise.session import scratch_path, stored
 
 # One user in so many is held out to measure the model's error.
 HELD_OUT = 5
@@ -34,13 +34,6 @@ def order_history(cart_orders: DataFrame, order_lines: DataFrame) -> DataFrame:
     return lines.join(orders, "order_id")
 
 
-def _stored(rows: DataFrame, name: str) -> DataFrame:
-    """Rows written once, as several steps read them."""
-    path = scratch_path(rows.sparkSession, name)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.parquet(path)
-
-
 def candidates(history: DataFrame, cart_orders: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each pair of a user and a product on the user's prior orders, and how often products are repeated.
 
@@ -49,7 +42,7 @@ def candidates(history: DataFrame, cart_orders: DataFrame) -> tuple[DataFrame, D
     product is ``bought`` on a known one.
     """
     prior = F.when(F.col("eval_set") == "prior", F.col("order_number"))
-    pairs = _stored(history.where("eval_set IN ('prior', 'train')").groupBy(*PAIR).agg(
+    pairs = stored(history.where("eval_set IN ('prior', 'train')").groupBy(*PAIR).agg(
         F.count(prior).alias("prior_orders"), F.min(prior).alias("first"), F.max(prior).alias("last"),
         F.max((F.col("eval_set") == "train").cast("double")).alias("bought"),
     ).where("prior_orders > 0"), "pairs")
@@ -62,7 +55,7 @@ def candidates(history: DataFrame, cart_orders: DataFrame) -> tuple[DataFrame, D
     users = pairs.groupBy("user_id").agg(
         F.avg("prior_orders").alias("user_repeats"), F.count(F.lit(1)).alias("user_products")
     )
-    chances = _stored(pairs.join(totals.join(users, "user_id"), "user_id").withColumn(
+    chances = stored(pairs.join(totals.join(users, "user_id"), "user_id").withColumn(
         "chances", F.col("latest") - F.col("first") + 1
     ), "chances")
     # How often a product is bought again when it could have been, drawn to the overall share
