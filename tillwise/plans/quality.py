@@ -14,7 +14,7 @@ from tillwise.functions import sanitize_text as clean
 from tillwise.operators.joins import salted_lookup
 from tillwise.plans.pos import article_rows
 from tillwise.schemas import PURCHASES
-from tillwise.session import scratch_path
+from tillwise.session import scratch_path, stored
 from tillwise.sinks.files import read_csv_file, sink_csv as write_and_count, write_single_csv
 from tillwise.tables import read_table
 
@@ -66,24 +66,22 @@ HOT_TABLES = {"products", "product_list"}
 
 def reference_check(referring: DataFrame, column: str, referenced: DataFrame, key: str,
                     hot_keys: bool = False) -> tuple[DataFrame, Observation, Observation]:
-    """Orphan rows of a reference, and an observation of (row_count, nulls, orphans) over all rows.
+    """Orphan rows of a reference, and observations of (row_count, nulls) and of orphans over all rows.
 
-    The referenced keys are deduplicated before the left join, so a referring
-    row matches at most once. Null keys are counted but never joined. With
-    ``hot_keys`` (a product on most baskets) the join is salted, which repeats
-    the referenced keys; without, each side moves once. The counts are gathered
-    while the orphans are written, in the same pass.
+    Keys without a match are found first, among the distinct keys of both sides,
+    and stored. They are few as a rule, so that the referring rows are then
+    compared with a broadcast of them and never move. With ``hot_keys`` (a
+    product on most baskets) that join is salted, for the case that there are many.
     """
-    keys = referenced.select(F.col(key).alias("_key")).distinct().withColumn("_found", F.lit(True))
     read = Observation(f"references-{uuid.uuid4().hex}")
-    keyed = referring.observe(
-        read, F.count(F.lit(1)).alias("row_count"), F.count(F.when(F.col(column).isNull(), 1)).alias("nulls")
-    ).where(F.col(column).isNotNull())
+    used = referring.select(F.col(column).alias("_key")).observe(
+        read, F.count(F.lit(1)).alias("row_count"), F.count(F.when(F.col("_key").isNull(), 1)).alias("nulls")
+    ).where(F.col("_key").isNotNull()).distinct()
+    unmatched = stored(used.join(referenced.select(F.col(key).alias("_key")), "_key", "left_anti"), "unmatched")
     if hot_keys:
-        flagged = salted_lookup(keyed, keys, column, "_key")
+        orphans = salted_lookup(referring, unmatched, column, "_key", "inner")
     else:
-        flagged = keyed.join(keys, keyed[column] == keys["_key"], "left").drop("_key")
-    orphans = flagged.where(F.col("_found").isNull()).drop("_found")
+        orphans = referring.join(unmatched, referring[column] == unmatched["_key"], "left_semi")
     missing = Observation(f"orphans-{uuid.uuid4().hex}")
     return orphans.observe(missing, F.count(F.lit(1)).alias("orphans")), read, missing
 
