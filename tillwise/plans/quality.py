@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import os
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -65,25 +64,23 @@ HOT_TABLES = {"products", "product_list"}
 
 
 def reference_check(referring: DataFrame, column: str, referenced: DataFrame, key: str,
-                    hot_keys: bool = False) -> tuple[DataFrame, Observation, Observation]:
-    """Orphan rows of a reference, and observations of (row_count, nulls) and of orphans over all rows.
+                    hot_keys: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Orphan rows of a reference, and one row with the row_count and nulls of the referring table.
 
     Keys without a match are found first, among the distinct keys of both sides,
     and stored. They are few as a rule, so that the referring rows are then
     compared with a broadcast of them and never move. With ``hot_keys`` (a
     product on most baskets) that join is salted, for the case that there are many.
     """
-    read = Observation(f"references-{uuid.uuid4().hex}")
-    used = referring.select(F.col(column).alias("_key")).observe(
-        read, F.count(F.lit(1)).alias("row_count"), F.count(F.when(F.col("_key").isNull(), 1)).alias("nulls")
-    ).where(F.col("_key").isNotNull()).distinct()
+    used = referring.select(F.col(column).alias("_key"))
+    counts = used.agg(F.count(F.lit(1)).alias("row_count"), F.count_if(F.col("_key").isNull()).alias("nulls"))
+    used = used.where(F.col("_key").isNotNull()).distinct()
     unmatched = stored(used.join(referenced.select(F.col(key).alias("_key")), "_key", "left_anti"), "unmatched")
     if hot_keys:
         orphans = salted_lookup(referring, unmatched, column, "_key", "inner")
     else:
         orphans = referring.join(unmatched, referring[column] == unmatched["_key"], "left_semi")
-    missing = Observation(f"orphans-{uuid.uuid4().hex}")
-    return orphans.observe(missing, F.count(F.lit(1)).alias("orphans")), read, missing
+    return orphans, counts
 
 
 COUNTS_SCHEMA = T.StructType([
@@ -100,12 +97,12 @@ def check_references(spark: SparkSession, folder: str, quarantine_dir: str | Non
 
     def run(ref):
         name, src, col, dst, key = ref
-        orphans, read, missing = reference_check(
+        orphans, counts = reference_check(
             read_table(spark, folder, src), col, read_table(spark, folder, dst), key, hot_keys=dst in HOT_TABLES
         )
-        orphans.write.mode("overwrite").parquet(os.path.join(quarantine_dir, f"{src}.{col}"))
-        got = read.get | missing.get
-        return name, int(got["row_count"]), int(got["nulls"]), int(got["orphans"])
+        path = os.path.join(quarantine_dir, f"{src}.{col}")
+        orphans.write.mode("overwrite").parquet(path)
+        return name, *counts.first(), spark.read.schema(orphans.schema).parquet(path).count()
 
     # The checks are independent jobs; submitting them together keeps every core busy.
     with ThreadPoolExecutor(max_workers=len(REFERENCES)) as pool:
