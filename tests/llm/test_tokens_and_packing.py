@@ -5,7 +5,8 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from tillwise.llm.packing import pack_documents, pack_lengths
+from tillwise.llm.packing import pack_documents, pack_lengths, packed_rows
+from tillwise.llm.text import ROWS_AT_ONCE
 from tillwise.llm.token_counts import count_tokens
 from tillwise.llm.tokens import WordIds
 
@@ -55,6 +56,14 @@ def test_copies_are_packed_into_different_sequences(table, tokenizers):
     assert max(filled.values()) <= 256
 
 
+def test_a_window_leaves_in_small_batches():
+    n = 2 * ROWS_AT_ONCE + 5
+    window = [(i, 0, 0, 1, b"\1\0\0\0") for i in range(n)]
+    batches = list(packed_rows(window, np.arange(n), np.zeros(n, np.int64)))
+    assert [b.num_rows for b in batches] == [ROWS_AT_ONCE, ROWS_AT_ONCE, 5]
+    assert [i for b in batches for i in b["doc_id"].to_pylist()] == list(range(n))
+
+
 def test_other_vocabularies_are_refused(tokenizers):
     with pytest.raises(ValueError):
         WordIds(os.path.join(tokenizers, "byte_bpe_50k.json"))

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.text import whole_text
+from tillwise.llm.text import ROWS_AT_ONCE, whole_text
 from tillwise.llm.tokens import word_ids
 
 PIECES_PER_WINDOW = 16_384
@@ -101,6 +101,14 @@ def pack_apart(lengths: np.ndarray, pieces: list[bytes], capacity: int) -> np.nd
     return placed
 
 
+def packed_rows(window: list[tuple], ids: np.ndarray, offsets: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The pieces of a window with their places, few at once, as both ends hold them while they move."""
+    for start in range(0, len(window), ROWS_AT_ONCE):
+        part = slice(start, start + ROWS_AT_ONCE)
+        columns = [*zip(*window[part], strict=True), ids[part], offsets[part]]
+        yield pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, _PACKED, strict=True)], schema=_PACKED)
+
+
 def pack_documents(
     docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int = 1, copies_apart: bool = False
 ) -> DataFrame:
@@ -120,7 +128,7 @@ def pack_documents(
         sequence = TaskContext.get().partitionId() << 33
         window: list[tuple] = []
 
-        def close() -> pa.RecordBatch:
+        def close() -> Iterator[pa.RecordBatch]:
             nonlocal sequence
             lengths = np.array([row[3] for row in window], np.int64)
             if copies_apart:
@@ -129,11 +137,8 @@ def pack_documents(
                 placed = pack_lengths(lengths, capacity)
             ids = sequence + placed
             sequence += int(placed.max()) + 1
-            columns = [*zip(*window, strict=True), ids, _offsets(placed, lengths)]
+            yield from packed_rows(window, ids, _offsets(placed, lengths))
             window.clear()
-            return pa.record_batch(
-                [pa.array(c, f.type) for c, f in zip(columns, _PACKED, strict=True)], schema=_PACKED
-            )
 
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
@@ -142,9 +147,9 @@ def pack_documents(
                     part = ids[at : at + 4 * capacity]
                     window.append((doc_id, piece, at // 4, len(part) // 4, part))
                     if len(window) == PIECES_PER_WINDOW:
-                        yield close()
+                        yield from close()
         if window:
-            yield close()
+            yield from close()
 
     rows = docs.select(F.col("doc_id").cast("long"), whole_text(F.col("text")).alias("text"))
     return rows.mapInArrow(

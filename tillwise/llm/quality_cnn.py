@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, fields
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillwise.llm.labels import labelled_sample
-from tillwise.llm.text import whole_text
+from tillwise.llm.text import few_at_once, whole_text
 
 STRIDE, DEPTH, FILTERS = 16, 6, 24
 _BYTES_AT_ONCE = 1 << 20
@@ -130,7 +130,7 @@ def score_quality(docs: DataFrame, net: ByteNet | None, keep: tuple[str, ...] =
     kept = [name for name in keep if name != "score"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in chain.from_iterable(map(few_at_once, batches)):
             scores = [net.probability(text.as_py().encode()) if net else 0.5 for text in batch.column(0)]
             yield pa.record_batch([*batch.columns[1:], pa.array(scores, pa.float64())], names=[*kept, "score"])
 

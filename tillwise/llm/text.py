@@ -6,12 +6,24 @@ expressions and Python's ``bytes.split`` cut the same words.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
+# Rows with texts or tokens that leave a worker at once: a few MB.
+ROWS_AT_ONCE = 1024
+
+
+def few_at_once(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in small batches, as both ends hold a whole one in memory while it moves."""
+    for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+        yield batch.slice(start, ROWS_AT_ONCE)
+
 
 def whole_text(text: Column) -> Column:
     """The text, with null read as the empty text."""
