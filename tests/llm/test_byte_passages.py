@@ -64,6 +64,13 @@ def test_runs_cover_each_window_once_however_the_text_is_read(monkeypatch):
     assert anchors[1 << 20] == anchors[64] == anchors[7]
 
 
+def test_parts_between_buckets_and_shards_stay_few():
+    n_bytes = 10 << 30
+    buckets = n_bytes // byte_passages.BUCKET_BYTES
+    assert buckets * (n_bytes // byte_passages.SHARD_BYTES) < 1_000_000
+    assert buckets * (n_bytes // byte_passages.SLICE_BYTES) < 1_000_000
+
+
 def test_empty_table_and_lengths(table):
     assert remove_repeated_bytes(table([])).count() == 0
     with pytest.raises(ValueError, match="from 28"):

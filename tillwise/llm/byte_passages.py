@@ -28,10 +28,12 @@ from tillwise.llm.suffixes import earliest_holders
 from tillwise.llm.text import whole_text
 
 GRAM = 20
-BUCKET_BYTES = 4 << 20
-SHARD_BYTES = 2 << 20
+# Every bucket sends a part to every shard and slice, so these are as large as a task's memory
+# allows: with small ones the parts of a large corpus would outgrow its texts.
+BUCKET_BYTES = 8 << 20
+SHARD_BYTES = 16 << 20
 # Anchors of one slice are counted together: some million of them.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 64 << 20
 # Pieces from which on an anchor is spread over shards by its single windows.
 MANY = 1 << 13
 _BYTES_AT_ONCE = 1 << 20

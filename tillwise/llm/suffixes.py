@@ -1,28 +1,13 @@
-"""The sorted suffixes of many short texts, built column by column.
+"""The sorted suffixes of many short texts, each up to the length that is compared.
 
-Each round inserts one more symbol of every text, from its end: the suffixes that are one longer.
-Where they go follows from the Burrows-Wheeler transform of the collection so far. It is kept by
-symbol, as the ascending positions at which each stands; the number of a symbol before a position
-is then a search among its own. Suffixes that share their first symbols with the one before are
-marked when they come in. Old and new columns lie in files that are read and written front to back.
+Only suffixes of at least that length take part. Sorted, those with the same first bytes are
+neighbours, so one pass over them finds the earliest text of each.
 """
 
 from __future__ import annotations
 
-import tempfile
-
 import numpy as np
 
-# A position within the transform takes the lower bits, its symbol those above.
-_PLACE = (1 << 40) - 1
-_SHORT, _FIRST, _SAME = 0, 1, 2
-
-
-def _column(kind: type, size: int) -> np.ndarray:
-    """A column in a file of its own, which has no name and ends with the task."""
-    with tempfile.TemporaryFile() as file:
-        return np.memmap(file, kind, "w+", shape=max(size, 1))
-
 
 def earliest_holders(data: np.ndarray, sizes: np.ndarray, ids: np.ndarray, length: int) -> np.ndarray:
     """For each place of ``data`` at which ``length`` bytes of one text start, the smallest id
@@ -31,46 +16,17 @@ def earliest_holders(data: np.ndarray, sizes: np.ndarray, ids: np.ndarray, lengt
     ``data`` has the texts one after the other, of ``sizes`` bytes each and with an id each. At
     places where too little of a text is left, the result has no meaning.
     """
-    ends = np.cumsum(sizes)
-    total = len(data) + len(sizes)
-    kinds = (np.int64, np.int32 if len(data) < 1 << 31 else np.int64, np.uint8)
-    now, after = ([_column(kind, total) for kind in kinds] for _ in range(2))
-    size = len(sizes)
-    live, at = np.arange(size), np.arange(size)  # in the order of their latest suffixes
-    now[0][:size], now[1][:size], now[2][:size] = at, ends, _SHORT
-    eights = np.ndarray(max(len(data) - 7, 0), "<u8", np.ascontiguousarray(data), strides=(1,))
-    steps = [*range(0, length - 7, 8), length - 8]
-    for column in range(1, int(sizes.max(initial=0)) + 1):
-        long_enough = sizes[live] >= column
-        live, at = live[long_enough], at[long_enough]
-        symbols = data[ends[live] - column]
-        order = np.argsort(symbols, kind="stable")
-        live, at, symbols = live[order], at[order], symbols[order].astype(np.int64) + 1
-        transform, starts, shared = (part[:size] for part in now)
-        new = np.searchsorted(transform, (symbols << 40) | at) + np.arange(len(live))
-        stays = np.ones(size + len(live), bool)
-        stays[new] = False
-        moved = np.flatnonzero(stays)
-        size += len(live)
-        next_transform, next_starts, next_shared = (part[:size] for part in after)
-        next_transform[stays] = transform + (moved - np.arange(len(moved)))[transform & _PLACE]
-        next_transform[new] = (symbols << 40) | moved[at]
-        next_starts[stays], next_starts[new] = starts, ends[live] - column
-        next_shared[stays], next_shared[new] = shared, _SHORT if column < length else _FIRST
-        if column >= length:
-            touched = np.unique(np.concatenate([new, new + 1]))
-            touched = touched[touched < size]
-            touched = touched[(next_shared[touched] != _SHORT) & (next_shared[touched - 1] != _SHORT)]
-            here, before = next_starts[touched].astype(np.int64), next_starts[touched - 1].astype(np.int64)
-            for step in steps:
-                same = eights[here + step] == eights[before + step]
-                here, before, touched = here[same], before[same], touched[same]
-            next_shared[touched] = _SAME
-        now, after, at = after, now, new
-    full = np.flatnonzero(now[2][:size] != _SHORT)
     found = np.zeros(len(data), np.int64)
-    if len(full):
-        starts, first = now[1][full], np.flatnonzero(now[2][full] == _FIRST)
-        holders = ids[np.searchsorted(ends, starts, "right")]
-        found[starts] = np.repeat(np.minimum.reduceat(holders, first), np.diff(np.append(first, len(full))))
+    numbers = np.maximum(sizes - length + 1, 0)  # of suffixes that are long enough
+    if not numbers.any():
+        return found
+    text_of = np.repeat(np.arange(len(sizes)), numbers)
+    starts = np.arange(len(text_of)) + (np.cumsum(sizes) - sizes - np.cumsum(numbers) + numbers)[text_of]
+    places = np.ndarray(len(data) - length + 1, f"S{length}", np.ascontiguousarray(data), strides=(1,))
+    suffixes = places[starts]
+    order = np.argsort(suffixes)
+    suffixes = suffixes[order]
+    first = np.flatnonzero(np.r_[True, suffixes[1:] != suffixes[:-1]])
+    holders = np.minimum.reduceat(ids[text_of[order]], first)
+    found[starts[order]] = np.repeat(holders, np.diff(np.append(first, len(order))))
     return found
