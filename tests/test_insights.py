@@ -34,6 +34,8 @@ def test_counts_ignore_formats_and_splits(spark, small, workdir):
     assert counts["baskets"] == raw["cart_orders"].count()
     assert counts["clients"] == counts["assignments"] == raw["cart_orders"].select("user_id").distinct().count()
     assert counts["itemsets"] > 0 and counts["rules"] > 0
+    parts = [name for name in os.listdir(os.path.join(output, "purchases.tsv")) if name.startswith("part-")]
+    assert parts and all(name.endswith(".gz") for name in parts)
     with open(os.path.join(output, "segments", "segmentation.json"), encoding="utf-8") as file:
         assert sum(s["totalItems"] for s in json.load(file)["segments"].values()) == counts["clients"]
 

@@ -29,7 +29,7 @@ def _write_table(table: DataFrame, path: str) -> None:
     if path.endswith(".json"):
         write_json_lines(table, path)
     elif path.endswith(".tsv"):
-        write_tsv(table, path)
+        write_tsv(table, path, "gzip")  # the purchase lines, by far the largest table
     elif path.endswith(".csv"):
         write_csv(table, path)
     else:
